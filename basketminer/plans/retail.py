@@ -29,13 +29,19 @@ from basketminer.sources.tables import read_table
 CLOSED = "closed"
 
 
-def product_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(product_id, item): the mining item of each catalog product."""
-    return read_table(spark, tables_dir, "products").select("product_id", clean_item("name").alias("item"))
+def product_items(spark: SparkSession, tables_dir: str, item: F.Column | None = None) -> DataFrame:
+    """(product_id, item): the mining item of each catalog product.
+
+    The item is the name with spaces deleted, or the given catalog expression
+    (such as the category); products whose item is null are left out.
+    """
+    item = clean_item("name") if item is None else item
+    products = read_table(spark, tables_dir, "products").select("product_id", item.alias("item"))
+    return products.where(F.col("item").isNotNull())
 
 
 def qualifying_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str] = (),
-                     dedupe_rows: bool = False) -> DataFrame:
+                     dedupe_rows: bool = False, item: F.Column | None = None) -> DataFrame:
     """Receipt lines that baskets are built from, with their ``item``.
 
     ``dedupe_rows`` first counts rows equal in every column once (re-sent loads).
@@ -44,7 +50,7 @@ def qualifying_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str
         ~F.col("voided") & F.col("product_id").isNotNull())
     if dedupe_rows:
         lines = lines.dropDuplicates()
-    items = product_items(spark, tables_dir)
+    items = product_items(spark, tables_dir, item)
     return lines.join(items, "product_id").select("receipt_id", "item", *columns)
 
 

@@ -90,3 +90,51 @@ def rules_sql(baskets: str, params: str, max_size: int, columns: str, where: str
               sizes: tuple[int, ...] | None = None) -> str:
     return (f"WITH {itemset_ctes(baskets, params, max_size)}{rule_ctes(sizes)}\n"
             f"SELECT {columns} FROM rules WHERE {where}")
+
+
+def segmented_itemset_ctes(baskets: str, params: str, max_size: int) -> str:
+    """Like ``itemset_ctes`` for populations split by a ``seg`` column.
+
+    The basket source gives ``seg, basket, item`` (basket keys unique across
+    segments) and the parameter source ``seg, n, m``. Ends in
+    ``freq(seg, itemset, k, support_count)``.
+    """
+    ctes = [
+        f"bi AS ({baskets})",
+        f"params AS ({params})",
+        "c1 AS (SELECT seg, [item] AS itemset, count(*) AS support_count FROM bi GROUP BY seg, item)",
+        "f1 AS (SELECT c.seg, c.itemset, 1 AS k, c.support_count FROM c1 c JOIN params p ON p.seg = c.seg "
+        "WHERE c.support_count > p.m)",
+        "fi AS (SELECT bi.seg, bi.basket, bi.item FROM bi JOIN f1 ON f1.seg = bi.seg AND f1.itemset[1] = bi.item)",
+    ]
+    for k in range(2, max_size + 1):
+        aliases = [f"t{i}" for i in range(1, k + 1)]
+        joins = " ".join(
+            f"JOIN fi {aliases[i]} ON {aliases[i]}.basket = t1.basket AND {aliases[i - 1]}.item < {aliases[i]}.item"
+            for i in range(1, k))
+        items = ", ".join(f"{a}.item" for a in aliases)
+        ctes.append(f"c{k} AS (SELECT t1.seg, [{items}] AS itemset, count(*) AS support_count "
+                    f"FROM fi t1 {joins} GROUP BY 1, 2)")
+        ctes.append(f"f{k} AS (SELECT c.seg, c.itemset, {k} AS k, c.support_count FROM c{k} c "
+                    f"JOIN params p ON p.seg = c.seg WHERE c.support_count > p.m)")
+    union = " UNION ALL ".join(f"SELECT * FROM f{k}" for k in range(1, max_size + 1))
+    return ",\n".join([*ctes, f"freq AS ({union})"])
+
+
+def segmented_rule_ctes(sizes: tuple[int, ...] | None = None) -> str:
+    """Rule CTEs following ``segmented_itemset_ctes``: ``rules`` with ``seg`` and per-segment measures."""
+    seed = "k >= 2" if sizes is None else f"k IN ({', '.join(str(s) for s in sizes)})"
+    return f""",
+masks AS (SELECT seg, itemset, k, support_count, unnest(range(1, (1 << len(itemset)) - 1)) AS mask
+          FROM freq WHERE {seed}),
+splits AS (SELECT seg, itemset, k, support_count,
+                  list_filter(itemset, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedent,
+                  list_filter(itemset, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS consequent
+           FROM masks),
+rules AS (SELECT s.seg, s.itemset, s.k, s.antecedent, s.consequent, s.support_count,
+                 a.support_count AS antecedent_count, c.support_count AS consequent_count,
+                 s.support_count::DOUBLE / a.support_count AS confidence,
+                 (s.support_count::DOUBLE * p.n) / (a.support_count::DOUBLE * c.support_count) AS lift
+          FROM splits s JOIN freq a ON a.seg = s.seg AND a.itemset = s.antecedent
+          JOIN freq c ON c.seg = s.seg AND c.itemset = s.consequent
+          JOIN params p ON p.seg = s.seg)"""
