@@ -14,6 +14,7 @@ from basketminer.functions.items import clean_item
 from basketminer.operators.baskets import baskets_from_rows
 from basketminer.operators.mining import frequent_itemsets_sized
 from basketminer.operators.rules import association_rules
+from basketminer.plans.sqlgen import frequent_itemsets_sql, rules_sql
 from basketminer.runtime import keep
 from basketminer.sources.tables import read_table
 
@@ -95,3 +96,40 @@ def user_day_event_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent sets of 1-4 event types that one user produces on one day, above N/50."""
     itemsets, _ = _mine(event_day_baskets(spark, tables_dir), 50)
     return itemsets.df
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+def _order_items(columns: list[str]) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT l.l_orderkey AS basket, replace(p.{c}, ' ', '') AS item FROM lineitem l "
+        f"JOIN part p ON p.p_partkey = l.l_partkey WHERE p.{c} IS NOT NULL" for c in columns)
+    return f"SELECT DISTINCT basket, item FROM ({parts})"
+
+
+def _order_params(divisor: int) -> str:
+    return (f"SELECT count(DISTINCT l_orderkey) AS n, count(DISTINCT l_orderkey) // {divisor} AS m "
+            "FROM lineitem")
+
+
+LINEITEM_MIXED_ITEMSETS_SQL = frequent_itemsets_sql(_order_items(["p_type", "p_name"]), _order_params(100), 4)
+
+LINEITEM_MIXED_RULES_SQL = rules_sql(
+    _order_items(["p_type", "p_name"]), _order_params(100), 3,
+    "itemset, antecedent, consequent, support_count, antecedent_count, consequent_count, confidence, lift",
+    "4 * support_count > antecedent_count", sizes=(3,))
+
+BRAND_ITEMSETS_DISTINCT_SQL = frequent_itemsets_sql(_order_items(["p_brand"]), _order_params(50), 4)
+
+BRAND_ITEMSETS_WITH_REPEATS_SQL = frequent_itemsets_sql(
+    "SELECT l.l_orderkey AS basket, replace(p.p_brand, ' ', '') AS item, "
+    "row_number() OVER (PARTITION BY l.l_orderkey ORDER BY replace(p.p_brand, ' ', '')) AS pos "
+    "FROM lineitem l JOIN part p ON p.p_partkey = l.l_partkey WHERE p.p_brand IS NOT NULL",
+    _order_params(50), 4, positional=True)
+
+USER_DAY_EVENT_ITEMSETS_SQL = frequent_itemsets_sql(
+    "SELECT DISTINCT {'u': user_id, 'd': ts::DATE} AS basket, event_type AS item FROM events "
+    "WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL",
+    "SELECT count(*) AS n, count(*) // 50 AS m FROM (SELECT DISTINCT user_id, ts::DATE FROM events "
+    "WHERE user_id IS NOT NULL AND ts IS NOT NULL)", 4)

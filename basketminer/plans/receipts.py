@@ -29,7 +29,7 @@ from basketminer.plans.retail import (
 )
 from basketminer.plans.sqlgen import frequent_itemsets_sql, itemset_ctes, rule_ctes, rules_sql
 from basketminer.runtime import keep, materialize_sized
-from basketminer.sources.sinks import write_table
+from basketminer.sources.sinks import write_rules, write_table
 from basketminer.sources.tables import output_location
 
 ITEMSET_COLUMNS = ["itemset", "k", "support_count"]
@@ -104,6 +104,18 @@ def receipt_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         *LEVEL3_RULE_COLUMNS)
 
 
+def write_rule_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prints the level-3 receipt rules as the rule report, written as text in rank order.
+
+    Line format ``[x1, x2]==>[y1][P]`` with P the confidence in percent as a
+    32-bit float; lines ordered by itemset as text, then antecedent.
+    """
+    mined = mine_closed_receipts(spark, tables_dir, max_size=3)
+    rules = association_rules(mined.itemsets, 0.25, sizes=(3,))
+    path = output_location(spark, "write_rule_text", out_dir)
+    return write_rules(rules, path)
+
+
 def rule_confidence_all_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confidence of every split of every frequent itemset of 2-4 products, with no cut."""
     mined = mine_closed_receipts(spark, tables_dir)
