@@ -19,7 +19,8 @@ def start_prefixes(baskets: DataFrame, k: int, keep: Sequence[str] = (), items_c
     """Rows of (kept columns, empty prefix, whole basket as tail) for baskets of at least k items."""
     return baskets.where(F.size(items_col) >= k).select(
         *keep,
-        F.array().cast("array<string>").alias("prefix"),
+        # An empty array of the basket's own element type.
+        F.slice(items_col, 1, 0).alias("prefix"),
         F.col(items_col).alias("rest"),
     )
 

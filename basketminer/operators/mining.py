@@ -58,19 +58,28 @@ def _spread_wide(rows: DataFrame, seg: list[str]) -> DataFrame:
     return narrow_rows.unionByName(wide_rows)
 
 
+def has_wide_baskets(baskets: DataFrame, items_col: str = "items") -> bool:
+    """True when some basket is wider than ``WIDE_BASKET`` (one small aggregate)."""
+    widest = baskets.agg(F.max(F.size(items_col))).first()[0]
+    return widest is not None and widest > WIDE_BASKET
+
+
 def prefix_combinations(baskets: DataFrame, levels: Mapping[int, Level], k: int, items_col: str = "items",
-                        segment_cols: Sequence[str] = (), keep_cols: Sequence[str] = ()) -> DataFrame:
+                        segment_cols: Sequence[str] = (), keep_cols: Sequence[str] = (),
+                        spread_wide: bool = True) -> DataFrame:
     """k-combinations of each basket whose every prefix of size j < k is in level j.
 
     Levels that are missing are skipped (or replaced by the prefixes of level
-    k-1). Returns ``keep_cols``, ``segment_cols`` and ``itemset``.
+    k-1). Returns ``keep_cols``, ``segment_cols`` and ``itemset``. Callers
+    that measured the baskets and found none wider than ``WIDE_BASKET`` pass
+    ``spread_wide=False`` to leave out the redistribution step.
     """
     seg = list(segment_cols)
     carried = list(dict.fromkeys(list(keep_cols) + seg))
     rows = start_prefixes(baskets, k, carried, items_col)
     for j in range(1, k + 1):
         rows = extend_prefixes(rows, k - j, carried)
-        if j == 1 and k > 1:
+        if j == 1 and k > 1 and spread_wide:
             rows = _spread_wide(rows, seg)
         level = _prefix_level(levels, j, k, seg) if j < k else None
         if level is not None:
@@ -79,7 +88,7 @@ def prefix_combinations(baskets: DataFrame, levels: Mapping[int, Level], k: int,
 
 
 def candidate_occurrences(baskets: DataFrame, levels: Mapping[int, Level], k: int, items_col: str = "items",
-                          segment_cols: Sequence[str] = ()) -> DataFrame:
+                          segment_cols: Sequence[str] = (), spread_wide: bool = True) -> DataFrame:
     """One row per basket and k-combination whose (k-1)-subsets are all in level k-1.
 
     ``levels`` maps sizes to frequent itemset tables; level k-1 is required,
@@ -89,19 +98,21 @@ def candidate_occurrences(baskets: DataFrame, levels: Mapping[int, Level], k: in
         raise ValueError("candidates start at k = 2; level 1 is item_counts")
     if k - 1 not in levels:
         raise ValueError(f"level {k - 1} is needed to prune level {k}")
-    candidates = prefix_combinations(baskets, levels, k, items_col, segment_cols)
+    candidates = prefix_combinations(baskets, levels, k, items_col, segment_cols, spread_wide=spread_wide)
     return prune_candidates(candidates, levels[k - 1], k, skip_last=True, segment_cols=segment_cols)
 
 
 def next_level(baskets: DataFrame, previous: Level | Mapping[int, Level], k: int,
-               count_above: int | Level, items_col: str = "items", segment_cols: Sequence[str] = ()) -> DataFrame:
+               count_above: int | Level, items_col: str = "items", segment_cols: Sequence[str] = (),
+               spread_wide: bool = True) -> DataFrame:
     """One mining pass: level k from the baskets and level k-1.
 
     ``previous`` is level k-1, or a mapping of every level mined so far.
     """
     seg = list(segment_cols)
     levels = dict(previous) if isinstance(previous, Mapping) else {k - 1: previous}
-    counts = itemset_counts(candidate_occurrences(baskets, levels, k, items_col, seg), seg)
+    occurrences = candidate_occurrences(baskets, levels, k, items_col, seg, spread_wide=spread_wide)
+    counts = itemset_counts(occurrences, seg)
     return filter_min_support(counts, count_above, seg).select(
         *seg, "itemset", F.lit(k).alias("k"), "support_count")
 
@@ -128,8 +139,12 @@ def mine_levels(baskets: DataFrame, count_above: int | Level, max_size: int | No
             counts = item_counts(source, segment_cols=seg)
             levels[1] = materialize_sized(filter_min_support(counts, count_above, seg))
         k = max(levels) + 1
+        spread = None
         while (max_size is None or k <= max_size) and not levels[k - 1].empty:
-            levels[k] = materialize_sized(next_level(source, levels, k, count_above, segment_cols=seg))
+            if spread is None:
+                spread = has_wide_baskets(source)
+            level = next_level(source, levels, k, count_above, segment_cols=seg, spread_wide=spread)
+            levels[k] = materialize_sized(level)
             k += 1
     finally:
         source.unpersist()

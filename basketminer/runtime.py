@@ -3,8 +3,9 @@
 Mining reads each level several times (by the next level's candidate checks and
 by rule generation), so levels are cut from their lineage. With a checkpoint
 directory configured for the session (``spark.checkpoint.dir``, a shared folder
-on a cluster) the level is written there and survives the loss of executors.
-Without one it is persisted; lost blocks are then recomputed from lineage.
+on a cluster) the level is written there as a Parquet table and survives the
+loss of executors. Without one it is persisted; lost blocks are then
+recomputed from lineage.
 
 Broadcasting is decided from a measured size, never assumed: ``measure`` counts
 the rows of a materialized table and adds up the bytes of its strings, and a
@@ -13,10 +14,11 @@ side is broadcast only when that estimate is under the session's budget.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting that overrides the broadcast budget in bytes. Without it the
@@ -36,14 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and cuts its lineage where the session allows it."""
-    if checkpoint_dir(df.sparkSession):
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
+    return materialize_sized(df).df
+
+
+def _table_folder(spark: SparkSession) -> str | None:
+    base = checkpoint_dir(spark)
+    if not base:
+        return None
+    return f"{base.rstrip('/')}/basketminer-tables/{uuid.uuid4().hex}"
 
 
 def keep(df: DataFrame) -> DataFrame:
@@ -112,7 +114,26 @@ def measure(df: DataFrame) -> Sized:
 
 
 def materialize_sized(df: DataFrame) -> Sized:
-    return measure(materialize(df))
+    """Computes ``df`` once, cuts its lineage and measures it in the same job.
+
+    With a checkpoint folder the result is written there as Parquet and read
+    back; the row count and byte estimate are gathered while writing, through
+    an observation, so measuring costs no extra pass. Without one it is
+    persisted and counted.
+    """
+    spark = df.sparkSession
+    observation = Observation()
+    observed = df.observe(observation, F.count(F.lit(1)).alias("n"),
+                          F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("b"))
+    folder = _table_folder(spark)
+    if folder:
+        observed.write.parquet(folder)
+        out = spark.read.parquet(folder)
+    else:
+        out = observed.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+    metrics = observation.get
+    return Sized(out, int(metrics["n"]), int(metrics["b"]))
 
 
 def join_side(df: DataFrame | Sized) -> DataFrame:
