@@ -133,7 +133,11 @@ def mine_levels(baskets: DataFrame, count_above: int | Level, max_size: int | No
         levels[size] = level if isinstance(level, Sized) else materialize_sized(level)
     if sorted(levels) != list(range(1, len(levels) + 1)):
         raise ValueError("saved levels must be 1..n without gaps")
-    source = keep(baskets.select(*seg, F.col(items_col).alias("items")).where(F.size("items") >= 1))
+    # Cached once: every pass scans it. (Passes skip baskets too narrow for
+    # them, so empty baskets may stay in.)
+    wanted = [*seg, "items"]
+    projected = baskets if baskets.columns == wanted else baskets.select(*seg, F.col(items_col).alias("items"))
+    source = keep(projected)
     try:
         if 1 not in levels:
             counts = item_counts(source, segment_cols=seg)
@@ -151,6 +155,14 @@ def mine_levels(baskets: DataFrame, count_above: int | Level, max_size: int | No
     return levels
 
 
+def mine_counted(baskets: DataFrame, divisor: int, max_size: int | None = 4, items_col: str = "items"
+                 ) -> tuple[dict[int, Sized], int]:
+    """Mines with m = floor(N / divisor), N counted on the same cached basket table."""
+    source = keep(baskets.select(F.col(items_col).alias("items")))
+    n = source.count()
+    return mine_levels(source, n // divisor, max_size), n
+
+
 def union_levels(levels: Mapping[int, Sized], segment_cols: Sequence[str] = ()) -> Sized:
     """All levels as one itemset table, with the summed size."""
     frames = [levels[k].df.select(*segment_cols, "itemset", F.col("k").cast("int").alias("k"), "support_count")

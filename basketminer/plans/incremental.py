@@ -135,18 +135,14 @@ def run_item_counts(spark: SparkSession, tables_dir: str, base: str, through: dt
 
 
 def _applied_days(spark: SparkSession, base: str) -> list[dt.date]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    days = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        if name.startswith("through=") and done:
-            days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return sorted(days)
+    """Days of the versions written so far (each version folder is ``through=<day>``)."""
+    try:
+        versions = spark.read.parquet(base).select("through").distinct().collect()
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return []
+        raise
+    return sorted(v[0] if isinstance(v[0], dt.date) else dt.date.fromisoformat(str(v[0])) for v in versions)
 
 
 def incremental_item_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

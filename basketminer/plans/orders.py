@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from basketminer.functions.items import clean_item
 from basketminer.operators.baskets import baskets_from_rows
-from basketminer.operators.mining import frequent_itemsets_sized
+from basketminer.operators.mining import mine_counted, union_levels
 from basketminer.operators.rules import association_rules
 from basketminer.plans.sqlgen import frequent_itemsets_sql, rules_sql
-from basketminer.runtime import keep
 from basketminer.sources.tables import read_table
 
 RULE_COLUMNS = ["itemset", "antecedent", "consequent", "support_count", "antecedent_count",
@@ -45,11 +44,8 @@ def order_baskets(spark: SparkSession, tables_dir: str, attributes: list[str], d
 
 
 def _mine(baskets: DataFrame, divisor: int, max_size: int = 4):
-    baskets = keep(baskets)
-    n = baskets.count()
-    itemsets = frequent_itemsets_sized(baskets, n // divisor, max_size)
-    baskets.unpersist()
-    return itemsets, n
+    levels, n = mine_counted(baskets, divisor, max_size)
+    return union_levels(levels), n
 
 
 def lineitem_mixed_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:

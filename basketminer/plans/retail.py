@@ -59,9 +59,16 @@ def receipts_with_status(spark: SparkSession, tables_dir: str, status: str = CLO
 
 
 def baskets_for(receipts: DataFrame, lines: DataFrame, distinct: bool = True) -> DataFrame:
-    """One basket per row of ``receipts`` (keeping its columns), empty when no line qualifies."""
-    joined = receipts.join(lines.select("receipt_id", "item"), "receipt_id", "left")
-    return baskets_from_rows(joined, receipts.columns, "item", distinct=distinct)
+    """One basket per row of ``receipts`` (keeping its columns), empty when no line qualifies.
+
+    Lines are grouped into item sets first, so the aggregate combines repeated
+    scans inside each task and the shuffle carries one partial set per receipt
+    and task; the join with the receipts then reuses that partitioning.
+    """
+    grouped = baskets_from_rows(lines.select("receipt_id", "item"), ["receipt_id"], "item", distinct=distinct)
+    joined = receipts.join(grouped, "receipt_id", "left")
+    empty = F.array().cast("array<string>")
+    return joined.select(*receipts.columns, F.coalesce(F.col("items"), empty).alias("items"))
 
 
 def closed_receipt_baskets(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("receipt_id",),

@@ -15,9 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketminer.functions.items import clean_item
 from basketminer.operators.baskets import baskets_from_rows
-from basketminer.operators.mining import mine_levels, union_levels
+from basketminer.operators.mining import mine_counted, mine_levels, union_levels
 from basketminer.operators.rules import association_rules
 from basketminer.plans.retail import (
     baskets_for,
@@ -47,7 +46,7 @@ def segment_thresholds(baskets: DataFrame, segment: str, divisor: int, floor: in
 
 def mine_segments(baskets: DataFrame, segment: str, divisor: int, floor: int, max_size: int):
     """Frequent itemsets of every segment of ``baskets`` under its own threshold."""
-    baskets = keep(baskets)
+    baskets = keep(baskets.select(segment, "items"))
     thresholds = segment_thresholds(baskets, segment, divisor, floor)
     levels = mine_levels(baskets, thresholds, max_size, segment_cols=[segment])
     baskets.unpersist()
@@ -81,6 +80,20 @@ def rules_by_store_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.select("format", "antecedent", "consequent", "support_count", "confidence", "lift")
 
 
+def rules_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level-2 and level-3 rules above 25 % mined separately per sales channel.
+
+    Till, self-checkout, app and web baskets differ; each channel gets its own
+    threshold max(10, N_c / 100) and its own N for lift, so a pattern of the
+    smaller online channels is not drowned by the tills.
+    """
+    baskets = closed_receipt_baskets(spark, tables_dir, ["receipt_id", "channel"])
+    itemsets, thresholds = mine_segments(baskets, "channel", 100, 10, 3)
+    rules = association_rules(itemsets, 0.25, sizes=(2, 3), n_baskets=thresholds.df,
+                              segment_cols=["channel"])
+    return rules.select("channel", "antecedent", "consequent", "support_count", "confidence", "lift")
+
+
 DRIFT_PERIODS = {
     "a": (dt.datetime(2025, 1, 1), dt.datetime(2025, 7, 1)),
     "b": (dt.datetime(2026, 1, 1), dt.datetime(2026, 7, 1)),
@@ -132,10 +145,8 @@ def member_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def member_history_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products the same member buys over time: itemsets of 1-3 above N/50 members."""
-    baskets = keep(member_baskets(spark, tables_dir))
-    n = baskets.count()
-    mined = mine_baskets(baskets, n, n // 50, 3)
-    return mined.itemsets.df
+    levels, _ = mine_counted(member_baskets(spark, tables_dir), 50, 3)
+    return union_levels(levels).df
 
 
 def is_action(action: str):
@@ -154,9 +165,8 @@ def session_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_add_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products added to the same cart session: itemsets of 1-3 above N/100 sessions."""
-    baskets = keep(session_baskets(spark, tables_dir))
-    n = baskets.count()
-    return mine_baskets(baskets, n, n // 100, 3).itemsets.df
+    levels, _ = mine_counted(session_baskets(spark, tables_dir), 100, 3)
+    return union_levels(levels).df
 
 
 # ---------------------------------------------------------------------------
@@ -191,6 +201,16 @@ WITH {segmented_itemset_ctes(
 SELECT seg AS format, antecedent, consequent, support_count, confidence, lift FROM rules
 WHERE 4 * support_count > antecedent_count"""
 
+RULES_BY_CHANNEL_SQL = f"""
+WITH {segmented_itemset_ctes(
+    "SELECT DISTINCT r.channel AS seg, r.receipt_id AS basket, replace(p.name, ' ', '') AS item "
+    "FROM receipt_lines l JOIN products p ON p.product_id = l.product_id "
+    "JOIN receipts r ON r.receipt_id = l.receipt_id WHERE NOT l.voided AND r.status = 'closed'",
+    "SELECT channel AS seg, count(*) AS n, greatest(10, count(*) // 100) AS m FROM receipts "
+    "WHERE status = 'closed' GROUP BY 1", 3)}{segmented_rule_ctes((2, 3))}
+SELECT seg AS channel, antecedent, consequent, support_count, confidence, lift FROM rules
+WHERE 4 * support_count > antecedent_count"""
+
 _PERIOD = ("CASE WHEN opened_at >= TIMESTAMP '2025-01-01' AND opened_at < TIMESTAMP '2025-07-01' THEN 'a' "
            "WHEN opened_at >= TIMESTAMP '2026-01-01' AND opened_at < TIMESTAMP '2026-07-01' THEN 'b' END")
 

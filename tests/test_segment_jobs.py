@@ -11,6 +11,7 @@ CASES = [
     (S.frequent_itemsets_by_store, S.FREQUENT_ITEMSETS_BY_STORE_SQL),
     (S.frequent_itemsets_by_month, S.FREQUENT_ITEMSETS_BY_MONTH_SQL),
     (S.rules_by_store_format, S.RULES_BY_STORE_FORMAT_SQL),
+    (S.rules_by_channel, S.RULES_BY_CHANNEL_SQL),
     (S.rule_drift_between_years, S.RULE_DRIFT_BETWEEN_YEARS_SQL),
     (S.category_itemsets, S.CATEGORY_ITEMSETS_SQL),
     (S.member_history_itemsets, S.MEMBER_HISTORY_ITEMSETS_SQL),
