@@ -10,6 +10,9 @@ quotes, brackets and tabs stay as they are; no Unicode normalization is done.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,11 +173,11 @@ def write_itemset_levels_single(level: DataFrame, path: str, k: int) -> None:
 
 
 def ingest_basket_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes the canonical basket table keyed by (source_file, line_no); reruns replace, never add.
+    """Writes the canonical basket table keyed by (source_file, line_no); reruns upsert, never add.
 
-    The table is partitioned by ``source_file`` and written with dynamic
-    partition overwrite, so a rerun (or a run after a stop part way) replaces
-    exactly the files' partitions and the final table is the same.
+    Each run writes a new version of the table under ``out_dir`` holding the
+    previous version's other keys plus this run's rows; a run stopped part way
+    leaves no complete version, so rerunning gives the same final table.
     """
     lines = basket_lines(spark, tables_dir).dropDuplicates(["source_file", "line_no"])
     items = F.array_sort(F.array_distinct(F.array_remove(
@@ -182,15 +185,38 @@ def ingest_basket_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
     table = lines.select("source_file", "line_no", items.alias("items")).select(
         "source_file", "line_no", "items", F.size("items").cast("int").alias("width"),
         (F.size("items") == 0).alias("is_empty"))
-    path = output_location(spark, "ingest_basket_lines", out_dir)
-    upsert_by_partition(table, path, "source_file")
-    return spark.read.parquet(path).select("source_file", "line_no", "items", "width", "is_empty")
-
-
-def upsert_by_partition(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrites the partitions present in ``df`` and leaves the others."""
-    (df.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    base = output_location(spark, "ingest_basket_lines", out_dir)
+    return upsert_version(table, base, ["source_file", "line_no"]).select(
+        "source_file", "line_no", "items", "width", "is_empty")
+
+
+def latest_version(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None before the first one."""
+    try:
+        table = spark.read.parquet(base)
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+            raise
+        return None
+    newest = table.agg(F.max("version")).first()[0]
+    return table.where(F.col("version") == newest).drop("version")
+
+
+def upsert_version(df: DataFrame, base: str, keys: list[str]) -> DataFrame:
+    """Upserts ``df`` by ``keys`` into the versioned table under ``base`` and returns the new version.
+
+    The new version holds the previous version's rows whose keys ``df`` does
+    not have, plus all of ``df``. Versions are written once and never
+    replaced; a run stopped part way leaves an incomplete folder that readers
+    ignore, so rerunning gives the same table and never duplicates a key.
+    """
+    spark = df.sparkSession
+    previous = latest_version(spark, base)
+    merged = df if previous is None else previous.join(df.select(*keys), keys, "left_anti").unionByName(df)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    path = f"{base}/version=v{stamp}{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Issue codes of a quarantined basket line, in sorted order.

@@ -1,36 +1,44 @@
 """Exactly-once tables from streaming queries.
 
 A streaming aggregate in update mode emits, per micro-batch, the rows whose
-value changed. ``changelog_writer`` writes each micro-batch to its own
-``batch_id=<n>`` folder, replacing that folder if the batch is retried after a
-failure, so a restart neither loses nor doubles a batch; the query's checkpoint
-records which batches are done. ``latest_rows`` reads the table back as the
-last emitted row of every key.
+value changed. ``changelog_writer`` writes each micro-batch attempt to its own
+write-once folder ``batch_id=<n>/attempt=<id>``. A batch retried after a
+failure is written again under a new attempt, and ``read_changelog`` keeps one
+complete attempt per batch, so a restart neither loses nor doubles a batch and
+nothing written earlier is ever deleted; the query's checkpoint records which
+batches are done. ``latest_rows`` reads the table back as the last emitted row
+of every key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+_MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
     return write
 
 
 def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All emitted rows with their ``batch_id``; empty when nothing was emitted yet."""
+    """All emitted rows with their ``batch_id``, one attempt per batch; empty when nothing was emitted."""
     try:
-        return spark.read.parquet(path)
+        changes = spark.read.parquet(path)
     except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+        if not any(code in str(error) for code in _MISSING):
             raise
         return spark.createDataFrame([], f"{schema}, batch_id int")
+    # One row per micro-batch: small whatever the data size.
+    chosen = changes.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return changes.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
 
 
 def latest_rows(changes: DataFrame, key_cols: Sequence[str]) -> DataFrame:
@@ -40,6 +48,12 @@ def latest_rows(changes: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     return latest.select(*key_cols, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+def latest_groups(changes: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """All rows of each key from the latest micro-batch that emitted that key (keys with several rows)."""
+    newest = changes.groupBy(*key_cols).agg(F.max("batch_id").alias("batch_id"))
+    return changes.join(newest, [*key_cols, "batch_id"]).drop("batch_id")
+
+
 def run_until_caught_up(writer: DataStreamWriter, trigger: dict | None = None) -> None:
     """Starts the query and waits for it; by default it processes what has landed and stops.
 
