@@ -321,3 +321,47 @@ def merged_item_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("product_id")).alias("product_ids"),
         F.count(F.lit(1)).cast("int").alias("n_products"))
     return grouped.where(F.col("n_products") >= 2)
+
+_UNPRINTABLE_SQL = "regexp_matches(array_to_string(itemset, ''), '[\\t\\r\\n,\\[\\]]')"
+
+WRITE_LEVEL_TEXT_SQL = f"""
+WITH {itemset_ctes(BASKET_LINE_ITEMS_SQL, BASKET_LINE_PARAMS_SQL, 4)},
+p AS (SELECT k, CASE WHEN k = 1 THEN itemset[1] ELSE '[' || array_to_string(itemset, ', ') || ']' END AS key,
+             support_count FROM freq WHERE NOT {_UNPRINTABLE_SQL})
+SELECT k::INTEGER AS k, (row_number() OVER (PARTITION BY k ORDER BY key))::INTEGER AS rank,
+       key || chr(9) || support_count::VARCHAR AS line
+FROM p"""
+
+
+def rule_report_sql(ctes: str) -> str:
+    """Ranked report lines of the level-3 rules above 25 %, after CTEs ending in ``rules``."""
+    return f"""
+WITH {ctes},
+kept AS (SELECT * FROM rules WHERE 4 * support_count > antecedent_count)
+SELECT (row_number() OVER (ORDER BY '[' || array_to_string(itemset, ', ') || ']', antecedent))::INTEGER AS rank,
+       '[' || array_to_string(antecedent, ', ') || ']==>[' || array_to_string(consequent, ', ') || '][' ||
+       ((support_count::FLOAT / antecedent_count::FLOAT) * 100::FLOAT)::VARCHAR || ']' AS line
+FROM kept"""
+
+
+BASKET_FILE_RULE_REPORT_SQL = rule_report_sql(
+    itemset_ctes(BASKET_LINE_ITEMS_SQL, BASKET_LINE_PARAMS_SQL, 3) + rule_ctes((3,)))
+
+VALIDATE_BASKET_LINES_SQL = """
+WITH g AS (SELECT source_file, line_no, any_value(line) AS line, count(*) AS copies FROM basket_lines GROUP BY 1, 2),
+b AS (SELECT *, regexp_replace(line, '\\r$', '') AS body FROM g),
+t AS (SELECT *, string_split(body, ',') AS pieces,
+             list_filter(string_split(body, ','), lambda x: x <> '') AS tokens FROM b),
+c AS (SELECT *, list_filter(list_transform(tokens, lambda x: replace(x, ' ', '')), lambda x: x <> '') AS cleaned
+      FROM t),
+f AS (SELECT source_file, line_no, line, len(tokens)::INTEGER AS n_tokens, list_filter([
+        CASE WHEN len(list_filter(tokens, lambda x: replace(x, ' ', '') = '')) > 0 THEN 'blank_token' END,
+        CASE WHEN suffix(line, chr(13)) THEN 'crlf' END,
+        CASE WHEN body = '' THEN 'empty_line' END,
+        CASE WHEN body <> '' AND list_contains(pieces, '') THEN 'empty_token' END,
+        CASE WHEN contains(body, '"') THEN 'quote' END,
+        CASE WHEN len(cleaned) > len(list_distinct(cleaned)) THEN 'repeated_item' END,
+        CASE WHEN copies > 1 THEN 'repeated_row' END,
+        CASE WHEN regexp_matches(body, '[\\t\\r\\n\\[\\]]') THEN 'unprintable' END], lambda x: x IS NOT NULL) AS issues
+      FROM c)
+SELECT source_file, line_no, line, issues, n_tokens FROM f WHERE len(issues) > 0"""

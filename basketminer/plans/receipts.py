@@ -467,3 +467,10 @@ RECOMMEND_FOR_OPEN_RECEIPTS_SQL = (
     "ranked AS (SELECT receipt_id, item, score,\n"
     "  row_number() OVER (PARTITION BY receipt_id ORDER BY score DESC, item ASC) AS rank FROM cand)\n"
     "SELECT receipt_id, rank::INTEGER AS rank, item, score FROM ranked WHERE rank <= 3")
+
+WRITE_RULE_TEXT_SQL = ("WITH " + itemset_ctes(_ITEMS, _P100, 3) + rule_ctes((3,)) + ",\n"
+                       "kept AS (SELECT * FROM rules WHERE 4 * support_count > antecedent_count)\n"
+                       "SELECT (row_number() OVER (ORDER BY '[' || array_to_string(itemset, ', ') || ']', "
+                       "antecedent))::INTEGER AS rank, '[' || array_to_string(antecedent, ', ') || ']==>[' || "
+                       "array_to_string(consequent, ', ') || '][' || ((support_count::FLOAT / antecedent_count::FLOAT)"
+                       " * 100::FLOAT)::VARCHAR || ']' AS line FROM kept")

@@ -16,6 +16,9 @@ CASES = [
     (B.basket_file_rule_lift, B.RULE_LIFT_SQL),
     (B.rules_with_repeats, B.RULES_WITH_REPEATS_SQL),
     (B.merged_item_names, B.MERGED_ITEM_NAMES_SQL),
+    (B.write_level_text, B.WRITE_LEVEL_TEXT_SQL),
+    (B.basket_file_rule_report, B.BASKET_FILE_RULE_REPORT_SQL),
+    (B.validate_basket_lines, B.VALIDATE_BASKET_LINES_SQL),
 ]
 
 

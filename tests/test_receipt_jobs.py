@@ -29,6 +29,7 @@ CASES = [
     (R.threshold_for_itemset_budget, R.THRESHOLD_FOR_ITEMSET_BUDGET_SQL),
     (R.top_rules_per_consequent, R.TOP_RULES_PER_CONSEQUENT_SQL),
     (R.recommend_for_open_receipts, R.RECOMMEND_FOR_OPEN_RECEIPTS_SQL),
+    (R.write_rule_text, R.WRITE_RULE_TEXT_SQL),
 ]
 
 
