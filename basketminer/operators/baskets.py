@@ -38,7 +38,3 @@ def canonicalize_baskets(baskets: DataFrame, distinct: bool = True, items_col: s
     if distinct:
         items = F.array_distinct(items)
     return baskets.withColumn(items_col, F.array_sort(items))
-
-
-def with_width(baskets: DataFrame, items_col: str = "items", width_col: str = "width") -> DataFrame:
-    return baskets.withColumn(width_col, F.size(items_col).cast("int"))

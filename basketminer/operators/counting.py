@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from basketminer.runtime import Sized, join_side
 
-ITEMSETS_SCHEMA = "itemset array<string>, k int, support_count bigint"
-
-
 def item_counts(baskets: DataFrame, items_col: str = "items", segment_cols: Sequence[str] = ()) -> DataFrame:
     """Level 1: occurrences of each item, as one-item itemsets.
 

@@ -7,9 +7,10 @@ on a cluster) the level is written there as a Parquet table and survives the
 loss of executors. Without one it is persisted; lost blocks are then
 recomputed from lineage.
 
-Broadcasting is decided from a measured size, never assumed: ``measure`` counts
-the rows of a materialized table and adds up the bytes of its strings, and a
-side is broadcast only when that estimate is under the session's budget.
+Broadcasting is decided from a measured size, never assumed: while a table is
+materialized its rows are counted and the bytes of its strings and arrays are
+added up, and a side is broadcast only when that estimate is under the
+session's budget.
 """
 
 from __future__ import annotations
@@ -107,12 +108,6 @@ class Sized:
         return self.rows == 0
 
 
-def measure(df: DataFrame) -> Sized:
-    """Counts rows and estimates bytes of an already materialized table."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
-    return Sized(df, int(row["n"]), int(row["b"] or 0))
-
-
 def materialize_sized(df: DataFrame) -> Sized:
     """Computes ``df`` once, cuts its lineage and measures it in the same job.
 

@@ -223,3 +223,11 @@ def test_rule_with_missing_subset_fails(spark):
 def test_rule_line_format(spark):
     df = spark.createDataFrame([(["a", "b"], ["c"], 1, 4)], "x array<string>, y array<string>, s long, a long")
     assert df.select(rule_line("x", "y", "s", "a")).first()[0] == "[a, b]==>[c][25.0]"
+
+
+def test_result_ignores_row_order_and_partitioning(spark):
+    df = baskets_of(spark, TINY * 7)
+    one = as_dict(frequent_itemsets(df.coalesce(1), count_above=4))
+    many = as_dict(frequent_itemsets(df.repartition(7).orderBy(F.rand(3)), count_above=4))
+    assert one == many
+    assert one[("bread",)] == 56
