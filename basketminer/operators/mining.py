@@ -29,10 +29,14 @@ from pyspark.sql import functions as F
 from basketminer.operators.combinations import extend_prefixes, start_prefixes
 from basketminer.operators.counting import filter_min_support, item_counts, itemset_counts
 from basketminer.operators.pruning import prune_candidates, semi_join_on
-from basketminer.runtime import Sized, frame, keep, materialize_sized
+from basketminer.runtime import Sized, broadcast_budget, frame, keep, materialize_sized
 
 WIDE_BASKET = 64
 
+# Baskets are trimmed to their frequent items after level 1 when fewer than
+# this share of all basket entries are frequent items.
+TRIM_BELOW_SHARE = 0.9
+
 Level = DataFrame | Sized
 
 
@@ -58,6 +62,34 @@ def _spread_wide(rows: DataFrame, seg: list[str]) -> DataFrame:
     return narrow_rows.unionByName(wide_rows)
 
 
+def trim_to_frequent(source: DataFrame, level1: Sized) -> DataFrame | None:
+    """Baskets without their infrequent items, or None when trimming would not pay.
+
+    An itemset holding an infrequent item is never frequent (and with repeats
+    kept it fails the subset check), so dropping those items from every basket
+    changes no count at higher levels while it shrinks the combinations each
+    pass enumerates. The frequent items reach every task as one value of an
+    uncorrelated scalar subquery, only when level 1 is measured under the
+    broadcast budget and when a measured share of the entries would go.
+    """
+    if level1.empty or level1.bytes > broadcast_budget(source.sparkSession):
+        return None
+    stats = source.agg(F.sum(F.size("items")).alias("total"),
+                       F.sum(F.size(F.array_distinct("items"))).alias("distinct")).first()
+    total = int(stats["total"] or 0)
+    kept = int(level1.df.agg(F.sum("support_count")).first()[0] or 0)
+    if total == 0 or kept >= TRIM_BELOW_SHARE * total:
+        return None
+    frequent = level1.df.select(F.collect_list(F.element_at("itemset", 1))).scalar()
+    with_set = source.select("items", frequent.alias("_frequent"))
+    if int(stats["distinct"] or 0) == total:
+        items = F.array_sort(F.array_intersect("items", "_frequent"))
+    else:
+        # Repeated items must stay, so membership is tested entry by entry.
+        items = F.filter("items", lambda x: F.array_contains(F.col("_frequent"), x))
+    return keep(with_set.select(items.alias("items")).where(F.size("items") >= 2))
+
+
 def has_wide_baskets(baskets: DataFrame, items_col: str = "items") -> bool:
     """True when some basket is wider than ``WIDE_BASKET`` (one small aggregate)."""
     widest = baskets.agg(F.max(F.size(items_col))).first()[0]
@@ -146,7 +178,11 @@ def mine_levels(baskets: DataFrame, count_above: int | Level, max_size: int | No
         spread = None
         while (max_size is None or k <= max_size) and not levels[k - 1].empty:
             if spread is None:
-                spread = has_wide_baskets(source)
+                trimmed = None if seg else trim_to_frequent(source, levels[1])
+                spread = has_wide_baskets(trimmed if trimmed is not None else source)
+                if trimmed is not None:
+                    source.unpersist()
+                    source = trimmed
             level = next_level(source, levels, k, count_above, segment_cols=seg, spread_wide=spread)
             levels[k] = materialize_sized(level)
             k += 1

@@ -231,3 +231,13 @@ def test_result_ignores_row_order_and_partitioning(spark):
     many = as_dict(frequent_itemsets(df.repartition(7).orderBy(F.rand(3)), count_above=4))
     assert one == many
     assert one[("bread",)] == 56
+
+
+@pytest.mark.parametrize("distinct", [True, False])
+def test_trimming_rare_items_keeps_counts(spark, distinct):
+    # Made-up baskets: common items plus one unique rare item each, and repeats.
+    baskets = [["a", "b", "c", f"rare{i}", f"rare{i}x"] + (["a"] if i % 3 == 0 else []) for i in range(30)]
+    baskets += [["a", "c", f"odd{i}"] for i in range(10)]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
+    df = df.withColumn("items", F.array_sort(F.array_distinct("items") if distinct else F.col("items")))
+    assert as_dict(frequent_itemsets(df, count_above=5)) == brute_force(baskets, 5, 4, distinct)
