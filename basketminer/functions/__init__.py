@@ -10,6 +10,7 @@ from basketminer.functions.items import (
     rule_line,
     split_tokens,
     strip_token_spaces,
+    wall_clock,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "rule_line",
     "split_tokens",
     "strip_token_spaces",
+    "wall_clock",
 ]

@@ -6,6 +6,8 @@ code generation; no Python is evaluated per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,3 +96,12 @@ def rule_line(antecedent: Column | str, consequent: Column | str, support_count:
         F.array_join(_col(consequent), ", "), F.lit("]["),
         percent_text(support_count, antecedent_count), F.lit("]"),
     )
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A wall-clock timestamp literal (no time zone), for comparing with stored wall-clock times.
+
+    Built from its text, so the literal is the same whatever the session or
+    process time zone.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

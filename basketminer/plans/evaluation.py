@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketminer.functions.items import wall_clock
 from basketminer.operators.recommend import matching_rules
 from basketminer.operators.rules import association_rules
 from basketminer.plans.retail import CLOSED_RECEIPT_ITEMS_SQL, closed_receipt_baskets, mine_closed_receipts
@@ -26,7 +27,7 @@ def rule_holdout_evaluation(spark: SparkSession, tables_dir: str, split: dt.date
     and whose consequent does not (ties to the item that sorts first). One
     row: n_queries, n_answered, n_hits, hit_rate.
     """
-    train = F.col("opened_at") < F.lit(split)
+    train = F.col("opened_at") < wall_clock(split)
     mined = mine_closed_receipts(spark, tables_dir, where=train)
     rules = materialize_sized(association_rules(mined.itemsets, 0.25, sizes=None, single_consequent=True).select(
         "antecedent", F.element_at("consequent", 1).alias("y"), "confidence"))

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketminer.functions.items import wall_clock
 from basketminer.plans.retail import qualifying_lines, receipts_with_status
 from basketminer.sources.sinks import write_table
 from basketminer.sources.tables import output_location
@@ -70,17 +71,13 @@ def late_line_basket_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
     base = output_location(spark, "late_line_basket_upsert", out_dir)
     receipts = receipts_with_status(spark, tables_dir)
     lines = _line_batches(spark, tables_dir)
-    c = F.lit(cutoff).cast("timestamp_ntz") if _is_ntz(lines) else F.lit(cutoff)
+    c = wall_clock(cutoff)
     write_table(initial_basket_table(receipts, lines.where(F.col("loaded_at") < c)), f"{base}/version=0")
     current = spark.read.parquet(f"{base}/version=0")
     write_table(merge_basket_batch(current, lines.where(F.col("loaded_at") >= c)), f"{base}/version=1")
     return spark.read.parquet(f"{base}/version=1")
 
 
-def _is_ntz(df: DataFrame) -> bool:
-    return df.schema["loaded_at"].dataType.typeName() == "timestamp_ntz"
-
-
 # ---------------------------------------------------------------------------
 # Per-item basket counts, maintained one day of loaded lines at a time.
 

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketminer.functions.items import wall_clock
 from basketminer.operators.baskets import baskets_from_rows
 from basketminer.operators.mining import mine_counted, mine_levels, union_levels
 from basketminer.operators.rules import association_rules
@@ -105,7 +106,7 @@ def rule_drift_between_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     baskets = closed_receipt_baskets(spark, tables_dir, ["receipt_id", "opened_at"])
     period = None
     for name, (start, end) in DRIFT_PERIODS.items():
-        inside = (F.col("opened_at") >= F.lit(start)) & (F.col("opened_at") < F.lit(end))
+        inside = (F.col("opened_at") >= wall_clock(start)) & (F.col("opened_at") < wall_clock(end))
         period = F.when(inside, name) if period is None else period.when(inside, name)
     baskets = baskets.withColumn("period", period).where(F.col("period").isNotNull())
     itemsets, _ = mine_segments(baskets, "period", 100, 0, 3)

@@ -241,3 +241,30 @@ def test_trimming_rare_items_keeps_counts(spark, distinct):
     df = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
     df = df.withColumn("items", F.array_sort(F.array_distinct("items") if distinct else F.col("items")))
     assert as_dict(frequent_itemsets(df, count_above=5)) == brute_force(baskets, 5, 4, distinct)
+
+
+def test_recommendations_match_brute_force(spark):
+    from basketminer.operators.mining import mine_levels, union_levels
+    from basketminer.operators.recommend import recommend
+
+    mined = baskets_of(spark, TINY)
+    levels = mine_levels(mined, 2, 4)
+    rules = association_rules(union_levels(levels), 0.25, sizes=None, single_consequent=True).select(
+        "antecedent", "consequent", "confidence")
+    rule_rows = [(set(r.antecedent), r.consequent[0], r.confidence) for r in rules.collect()]
+    # Made-up open baskets, one of them empty of known items.
+    open_baskets = [(1, ["bread"]), (2, ["jam", "tea"]), (3, ["oatmilk", "rice"]), (4, ["fig"])]
+    df = spark.createDataFrame(open_baskets, "basket_id int, items array<string>")
+    got = {(r.basket_id, r.rank): (r.item, round(r.score, 9))
+           for r in recommend(df, rules, levels, ["basket_id"], n=3).collect()}
+    expected = {}
+    for basket_id, items in open_baskets:
+        scores = {}
+        for antecedent, item, confidence in rule_rows:
+            if antecedent <= set(items) and item not in items:
+                scores[item] = max(scores.get(item, 0.0), confidence)
+        ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        for rank, (item, score) in enumerate(ranked, start=1):
+            expected[(basket_id, rank)] = (item, round(score, 9))
+    assert got == expected
+    assert any(key[0] == 3 for key in got)
