@@ -65,10 +65,10 @@ def _spread_wide(rows: DataFrame, seg: list[str]) -> DataFrame:
 def trim_to_frequent(source: DataFrame, level1: Sized) -> DataFrame | None:
     """Baskets without their infrequent items, or None when trimming would not pay.
 
-    An itemset holding an infrequent item is never frequent (and with repeats
-    kept it fails the subset check), so dropping those items from every basket
-    changes no count at higher levels while it shrinks the combinations each
-    pass enumerates. The frequent items reach every task as one value of an
+    An itemset holding an infrequent item is never frequent, so dropping those
+    items from every basket changes no count at higher levels while it shrinks
+    the combinations each pass enumerates. Only baskets of distinct items are
+    trimmed (a hash-based ``array_intersect``). The frequent items reach every task as one value of an
     uncorrelated scalar subquery, only when level 1 is measured under the
     broadcast budget and when a measured share of the entries would go.
     """
@@ -80,13 +80,13 @@ def trim_to_frequent(source: DataFrame, level1: Sized) -> DataFrame | None:
     kept = int(level1.df.agg(F.sum("support_count")).first()[0] or 0)
     if total == 0 or kept >= TRIM_BELOW_SHARE * total:
         return None
+    if int(stats["distinct"] or 0) != total:
+        # Baskets with repeated items would need an entry-by-entry membership
+        # test, which costs more than the combinations it saves.
+        return None
     frequent = level1.df.select(F.collect_list(F.element_at("itemset", 1))).scalar()
     with_set = source.select("items", frequent.alias("_frequent"))
-    if int(stats["distinct"] or 0) == total:
-        items = F.array_sort(F.array_intersect("items", "_frequent"))
-    else:
-        # Repeated items must stay, so membership is tested entry by entry.
-        items = F.filter("items", lambda x: F.array_contains(F.col("_frequent"), x))
+    items = F.array_sort(F.array_intersect("items", "_frequent"))
     return keep(with_set.select(items.alias("items")).where(F.size("items") >= 2))
 
 
