@@ -33,7 +33,7 @@ def rule_splits(itemsets: DataFrame, segment_cols: Sequence[str] = ()) -> DataFr
 
     An itemset of k entries gives 2^k - 2 rows. Splits are taken by position,
     so an itemset with a repeated item, such as [a, a, b], gives the same
-    antecedent twice, as the reference rule program does.
+    antecedent twice, once for each position it can take.
     """
     seg = list(segment_cols)
     seeds = itemsets.where(F.size("itemset") >= 2)
