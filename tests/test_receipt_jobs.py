@@ -51,3 +51,24 @@ def test_unbounded_mining_includes_every_subset(spark, sf001):
             sub = items[:i] + items[i + 1:]
             if sub:
                 assert rows[sub] >= count
+
+
+def test_member_recommendations_skip_bought_items(spark, sf001):
+    from tests.helpers import sql_rows
+    recs = R.member_next_basket_recommendations(spark, sf001).collect()
+    assert recs
+    bought = {}
+    for member, item in sql_rows(sf001, """
+        SELECT DISTINCT r.member_id, replace(p.name, ' ', '') FROM receipt_lines l
+        JOIN products p ON p.product_id = l.product_id JOIN receipts r ON r.receipt_id = l.receipt_id
+        WHERE NOT l.voided AND r.status = 'closed' AND r.member_id IS NOT NULL""")[1]:
+        bought.setdefault(member, set()).add(item)
+    per_member = {}
+    for r in recs:
+        assert r.item not in bought[r.member_id]
+        assert 1 <= r.rank <= 3
+        per_member.setdefault(r.member_id, []).append((r.rank, r.score))
+    for ranks in per_member.values():
+        ranks.sort()
+        assert [rank for rank, _ in ranks] == list(range(1, len(ranks) + 1))
+        assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
