@@ -65,7 +65,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ids = F.col("chunks.id")
     rows = recipes.select("doc_id", "text_sha256", ids.alias("recipe"),
                           F.when(F.arrays_overlap(ids, shared.scalar()), F.col("text_sha256")).otherwise("").alias("extra"))
-    groups = rows.groupBy("recipe", "extra").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that the join deals out both sides anew and can split the rows of a very large group.
+    groups = materialize(rows.groupBy("recipe", "extra").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     return rows.join(groups, ["recipe", "extra"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 

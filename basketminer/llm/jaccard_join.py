@@ -30,7 +30,7 @@ from basketminer.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Shingles whose sets are gathered in one task.
-PART_SHINGLES = 2_500_000
+PART_SHINGLES = 1_500_000
 # A shingle in about this share of all documents is common; there are at most 2 / share * (mean set size) of them.
 COMMON_SHARE = 1 / 200
 
@@ -219,8 +219,8 @@ def measure_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,
-                    percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id for every row.
+                    percent: int = SIMILAR_PERCENT, kept: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the ``kept`` columns, n_shingles and component_id for every row.
 
     Two documents are linked when their sets of distinct ``size``-word shingles
     have a Jaccard similarity of ``percent`` or more; component_id is the
@@ -229,8 +229,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with nothing. Rows that repeat an id have the same component only if they
     are linked. Other columns are not read.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = materialize_sized(shingle_sets(docs, ["doc_id"], "text", size))
+    docs = docs.select(F.col(id_col).alias("doc_id"), *kept, F.col(text_col).alias("text"))
+    rows = materialize_sized(shingle_sets(docs, ["doc_id", *kept], "text", size))
     total = rows.df.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(1, -(-total // PART_SHINGLES))
     repeated = repeated_shingles(docs, parts, common_shingles(docs, rows.rows, "text", size), "text", size)
@@ -244,7 +244,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     least = materialize(placed.groupBy("root").agg(F.min("least").alias("component_id")))
     named = materialize(placed.join(least, "root").select("set_id", "component_id"))
     return rows.df.withColumn("set_id", F.when(F.col("n_shingles") > 0, F.col("set_id"))).join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", *kept, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
