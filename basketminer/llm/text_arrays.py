@@ -94,7 +94,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         tables = []
         for base in (_BASE, pow(_BASE, -1, 2**64)):
-            table = np.full(n + n // 4, base, np.uint64)
+            table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
             table[0] = 1
             tables.append(np.cumprod(table, dtype=np.uint64))
         _powers = tuple(tables)
@@ -115,14 +115,28 @@ def spans(texts: Texts, low: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarra
     return np.flatnonzero(starts), np.flatnonzero(ends)
 
 
-def span_hashes(low: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans, from one running sum over the slice."""
-    power, inverse = _power_tables(len(low) + 1)
-    total = np.zeros(len(low) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[low] * power[: len(low)], out=total[1:])
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the sequences values[start:end], from one running sum over all values."""
+    power, inverse = _power_tables(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[: len(values)], out=total[1:])
     return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def span_hashes(low: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte spans."""
+    return range_hashes(_BYTE_VALUES[low], start, end)
+
+
+def without_each(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of the sequence without its first item, without its second, and so on; last, of the whole."""
+    n = len(hashes)
+    power, inverse = _power_tables(n + 1)
+    total = np.append(np.uint64(0), np.cumsum(hashes * power[:n], dtype=np.uint64))
+    shorter = total[:-1] + (total[-1] - total[1:]) * inverse[1]
+    return mix(np.append(shorter, total[-1]) + np.append(np.full(n, n - 1), n).astype(np.uint64))
+
+
 def words(texts: Texts, is_word: np.ndarray, case: np.ndarray = LOWER) -> Words:
     """All words of the texts, by default after lower-casing A-Z."""
     low = case[texts.data]
