@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketminer.llm.text_arrays import LOWER, SPACED, Texts, Words, span_hashes, spans, text_slices
 from basketminer.llm.text_rows import fold, wider_schema
-from basketminer.runtime import materialize, materialize_sized
+from basketminer.runtime import materialize
 from basketminer.sources.tables import read_table
 
 FREQUENT_WORDS = 900
@@ -32,6 +32,8 @@ END = CLASSES - 1
 SMOOTHING = 0.1
 # Rare word occurrences whose documents are gathered in one task.
 PART_WORDS = 1_500_000
+# Texts whose sums are added up in one task.
+GROUP_TEXTS = 20_000
 
 
 @dataclass(frozen=True)
@@ -131,14 +133,15 @@ def fit_log_bilinear(pairs: np.ndarray, size: int = 24, noise: int = 10, steps:
     return (scores - top - np.log(np.exp(scores - top).sum(1, keepdims=True))) / np.log(10)
 
 
-def rare_word_sums(docs: DataFrame, frequent: np.ndarray, parts: int, text_col: str, train_col: str) -> DataFrame:
+def rare_word_sums(docs: DataFrame, frequent: np.ndarray, parts: int, groups: int, text_col: str, train_col: str) -> DataFrame:
     """What the corpus's counts of rare words say of each text.
 
-    Rows with a null class hold, for a ``key`` (text hash), sums over some of its
-    rare tokens: ``log_sum`` of log10(count + smoothing) and ``known``, those with
-    a count. Rows with a class hold in ``known`` some of its distinct words. The
-    words of a slice travel in blocks: each part of the word space gets its words,
-    text by text, and equal texts of a slice go once.
+    Rows with a ``group`` hold arrays for some of its texts: ``keys`` (text
+    hashes) and sums over some of their rare tokens, ``log_sums`` of
+    log10(count + smoothing) and ``known``, those with a count. Rows with a
+    ``class`` hold in ``distinct`` some of its distinct words. The words of a
+    slice travel in blocks: each part of the word space gets its words, text by
+    text, and equal texts of a slice go once.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,16 +185,32 @@ def rare_word_sums(docs: DataFrame, frequent: np.ndarray, parts: int, text_col:
         log_sum = np.bincount(run, np.log10(counts + SMOOTHING)[number], len(keys))[first]
         known = np.bincount(run, counts[number] > 0, len(keys))[first]
         kinds = np.bincount((found[counts > 0] & np.uint64(127)).astype(np.int64), minlength=ENDING_CLASSES)
-        none = np.zeros(len(kinds))
-        return pa.table({
-            "key": pa.array(np.concatenate([texts, none.astype(np.int64)])),
-            "class": pa.array([None] * len(texts) + list(range(len(kinds))), pa.int64()),
-            "log_sum": pa.array(np.concatenate([log_sum, none])),
-            "known": pa.array(np.concatenate([known, kinds]).astype(np.int64))})
+        group = texts % groups
+        order = np.argsort(group, kind="stable")
+        edges = np.append(np.flatnonzero(np.diff(group[order], prepend=-1)), len(order))
+        rows = [(int(group[own[0]]), texts[own].tobytes(), log_sum[own].tobytes(), known[own].tobytes(), None, None)
+                for own in (order[a:b] for a, b in zip(edges[:-1], edges[1:]))]
+        rows += [(None, None, None, None, k, int(n)) for k, n in enumerate(kinds)]
+        types = [pa.int64(), *[pa.binary()] * 3, pa.int64(), pa.int64()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                        ["group", "keys", "log_sums", "known", "class", "distinct"])
 
     blocks = docs.select(text_col, train_col).mapInArrow(
         send, "part long, keys binary, copies binary, runs binary, words binary")
-    return blocks.groupBy("part").applyInArrow(count, "key long, class long, log_sum double, known long")
+    return blocks.groupBy("part").applyInArrow(
+        count, "group long, keys binary, log_sums binary, known binary, class long, distinct long")
+
+
+def add_text_sums(sums: DataFrame) -> DataFrame:
+    """``_key``, ``_log`` and ``_more``: the whole sums of every text, from its parts in ``rare_word_sums``."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys, log, known = (np.frombuffer(b"".join(rows[c].to_pylist()), kind)
+                            for c, kind in (("keys", np.int64), ("log_sums", float), ("known", float)))
+        found, number = np.unique(keys, return_inverse=True)
+        return pa.table({"_key": found, "_log": np.bincount(number, log), "_more": np.bincount(number, known).astype(np.int64)})
+
+    return sums.where("group IS NOT NULL").groupBy("group").applyInArrow(add, "_key long, _log double, _more long")
 
 
 def score_documents(docs: DataFrame, kept: list[str], train_col: str, text_col: str = "text") -> DataFrame:
@@ -210,9 +229,10 @@ def score_documents(docs: DataFrame, kept: list[str], train_col: str, text_col:
     counts = pairs.sum(0)
     total = counts.sum()
     rare = counts[FREQUENT_WORDS:END].sum()
-    sums = materialize(rare_word_sums(docs, frequent, int(max(1, -(-rare // PART_WORDS))), text_col, train_col))
+    parts, groups = (int(max(1, -(-n // most))) for n, most in ((rare, PART_WORDS), (counts[END], GROUP_TEXTS)))
+    sums = materialize(rare_word_sums(docs, frequent, parts, groups, text_col, train_col))
     kinds = np.zeros(ENDING_CLASSES)
-    for row in sums.where("class IS NOT NULL").groupBy("class").agg(F.sum("known").alias("n")).collect():
+    for row in sums.where("class IS NOT NULL").groupBy("class").agg(F.sum("distinct").alias("n")).collect():
         kinds[row["class"]] = row["n"]
 
     own = np.append(counts[:FREQUENT_WORDS], counts[END])  # classes of a single token
@@ -238,10 +258,9 @@ def score_documents(docs: DataFrame, kept: list[str], train_col: str, text_col:
 
     schema = wider_schema(docs, kept, "n_tokens long, _known long, _base double, _score double, _key long")
     rows = docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(run, schema)
-    texts = materialize_sized(sums.where("class IS NULL").groupBy(F.col("key").alias("_key")).agg(
-        F.sum("log_sum").alias("_log"), F.sum("known").alias("_more")))
+    texts = materialize(add_text_sums(sums))
     log = F.coalesce("_log", F.lit(0.0))
-    return rows.join(texts.df, "_key", "left").select(
+    return rows.join(texts, "_key", "left").select(
         *kept, "n_tokens", (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         F.lit(int(total)).alias("train_tokens"), (F.col("_base") + log).alias("base_score"), (F.col("_score") + log).alias("score"))
 

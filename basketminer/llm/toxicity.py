@@ -55,9 +55,9 @@ def text_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes) >> np.uint64(64 - HASH_BITS)).astype(np.int64), np.concatenate(owners)
 
 
-def fit_ftrl(documents: list[tuple[np.ndarray, int]], passes: int = 6, alpha: float = 2.0, beta: float = 1.0,
+def fit_ftrl(documents: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 6, alpha: float = 2.0, beta: float = 1.0,
              l1: float = 5.0, l2: float = 0.0) -> ToxicityModel:
-    """Fits the weights on (feature numbers, label) pairs, one document after another."""
+    """Fits the weights on documents (distinct feature numbers, their counts, label), one after another."""
     size = 1 << HASH_BITS
     z, n = np.zeros(size + 1), np.zeros(size + 1)
     penalty = np.full(size + 1, l1)
@@ -67,12 +67,9 @@ def fit_ftrl(documents: list[tuple[np.ndarray, int]], passes: int = 6, alpha: fl
         free = np.sign(z[at]) * np.maximum(np.abs(z[at]) - penalty[at], 0)
         return -free / ((beta + np.sqrt(n[at])) / alpha + l2)
 
-    counted = []
-    for numbers, label in documents:
-        at, counts = np.unique(numbers, return_counts=True)
-        counted.append((np.append(at, size), np.append(np.minimum(counts, 3), 1).astype(float), label))
     for _ in range(passes):
-        for at, value, label in counted:
+        for numbers, counts, label in documents:
+            at, value = np.append(numbers, size), np.append(counts, 1).astype(float)
             w = weights(at)
             p = 1 / (1 + np.exp(-np.clip(w @ value, -35, 35)))
             g = (p - label) * value
@@ -106,9 +103,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
                 numbers, owner = text_features(texts)
                 order = np.argsort(owner, kind="stable")
                 parts = np.split(numbers[order], np.searchsorted(owner[order], np.arange(1, len(texts))))
-                own = zip(batch.column(0).slice(first, last - first).to_pylist(), parts,
-                          batch.column(2).slice(first, last - first).to_pylist())
-                documents += own
+                ids, labelled = (batch.column(k).slice(first, last - first).to_pylist() for k in (0, 2))
+                for doc_id, part, label in zip(ids, parts, labelled):
+                    # Five bytes a feature, as the whole sample is held here.
+                    at, n = np.unique(part, return_counts=True)
+                    documents.append((doc_id, at.astype(np.int32), np.minimum(n, 3).astype(np.uint8), label))
         documents.sort(key=lambda d: d[0])
         np.random.default_rng(0).shuffle(documents)
         model = fit_ftrl([d[1:] for d in documents])
