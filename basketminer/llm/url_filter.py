@@ -109,5 +109,7 @@ def judge_addresses(pages: DataFrame, rules: DataFrame, unlisted: str = "allow",
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts of ``PAGE_RULES`` on the whole ``pages`` table."""
-    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, action string")
+    names = ("host", "path", "action")
+    rows = [F.struct(*(F.lit(v).alias(n) for n, v in zip(names, rule))) for rule in PAGE_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     return judge_addresses(read_table(spark, tables_dir, "pages"), rules)
