@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketminer.functions.items import strip_token_spaces
 
 
 def baskets_from_rows(df: DataFrame, basket_cols: Sequence[str], item_col: str,
@@ -34,7 +33,7 @@ def canonicalize_baskets(baskets: DataFrame, distinct: bool = True, items_col: s
     Null entries are dropped first; with ``distinct`` repeats are then removed,
     after the spaces, so ``ice tea`` and ``icetea`` become one item.
     """
-    items = strip_token_spaces(F.array_compact(F.col(items_col)))
+    items = F.transform(F.array_compact(F.col(items_col)), lambda item: F.replace(item, F.lit(" "), F.lit("")))
     if distinct:
         items = F.array_distinct(items)
     return baskets.withColumn(items_col, F.array_sort(items))

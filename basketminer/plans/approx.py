@@ -50,19 +50,19 @@ def _sampled_baskets(spark: SparkSession, tables_dir: str, rate: float) -> DataF
     return baskets_for(receipts, lines)
 
 
-def approx_frequent_items(spark: SparkSession, tables_dir: str, error_share: float = 0.001) -> DataFrame:
-    """Products held by more than N/100 closed receipts, with counts within ``error_share`` N.
+def approx_frequent_items(spark: SparkSession, tables_dir: str, tracked: int = 200_000) -> DataFrame:
+    """Products held by more than N/100 closed receipts, from one bounded-memory pass over all of them.
 
-    Every item whose true count exceeds m + e is reported and none at or below
-    m - e, where e = ``error_share`` N; reported estimates lie within e.
+    A mergeable frequent-items sketch that tracks ``tracked`` items estimates
+    each count to within about 3.5 / ``tracked`` of all basket entries. That is
+    below 0.001 N while receipts hold fewer than 50 products on average.
     """
-    n = receipts_with_status(spark, tables_dir).count()
-    m, error = n // 100, error_share * n
-    rate = rate_for_absolute_error(n, error)
-    baskets = _sampled_baskets(spark, tables_dir, rate)
-    est = F.round(F.count(F.lit(1)) / F.lit(rate)).cast("long")
-    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(est.alias("est_count"))
-    return counts.where(F.col("est_count") > F.lit(m))
+    entries = _sampled_baskets(spark, tables_dir, 1.0).select(F.posexplode_outer("items").alias("place", "item"))
+    # More than N/100 baskets can hold at most 100 times the mean basket width of items.
+    top = F.expr(f"approx_top_k(item, {min(tracked, 5000)}, {tracked})")
+    found = entries.agg(top.alias("top"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n"))
+    counts = found.select("n", F.explode("top").alias("t")).select("n", "t.item", F.col("t.count").alias("est_count"))
+    return counts.where(F.col("est_count") > F.floor(F.col("n") / 100)).select("item", "est_count")
 
 
 def approx_distinct_members_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -268,3 +268,8 @@ def test_recommendations_match_brute_force(spark):
             expected[(basket_id, rank)] = (item, round(score, 9))
     assert got == expected
     assert any(key[0] == 3 for key in got)
+
+
+def test_canonicalize_keeps_items_with_commas(spark):
+    baskets = spark.createDataFrame([(["salt, fine", "rye", None],)], "items array<string>")
+    assert canonicalize_baskets(baskets).first().items == ["rye", "salt,fine"]
