@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.llm.text_arrays import LETTERS, Texts, Words, run_hashes, text_slices, words
-from basketminer.llm.text_rows import wider_schema
+from basketminer.llm.text_rows import map_batches, wider_schema
 from basketminer.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -144,7 +144,7 @@ def count_shingles(docs: DataFrame, index: WindowIndex, text_col: str = "text")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(seen), size)), pa.array(seen), pa.array(n[seen])], ["size", "number", "n"])
 
-    counted = docs.select(text_col).mapInArrow(run, "size long, number long, n long")
+    counted = map_batches(docs.select(text_col), run, "size long, number long, n long")
     rows = counted.groupBy("size", "number").agg(F.sum("n").alias("n")).toArrow().to_pylist()
     return {(r["size"], int(wanted[r["size"]][r["number"]])): r["n"] for r in rows}
 
@@ -189,7 +189,7 @@ def mark_windows(docs: DataFrame, index: WindowIndex, kept: list[str], text_col:
                      pa.array(np.diff(found.bounds), pa.int64()), pa.array(spans, pa.list_(pa.int64())),
                      pa.array(items, pa.list_(pa.string()))], [*kept, "n_words", "hit_spans", "items"])
 
-    return docs.select(*kept, F.col(text_col).alias("_text"), *before).mapInArrow(run, wider_schema(docs, kept, _FOUND))
+    return map_batches(docs.select(*kept, F.col(text_col).alias("_text"), *before), run, wider_schema(docs, kept, _FOUND))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, kept: list[str], text_col: str = "text",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from basketminer.llm.components import connected_components
 from basketminer.llm.text_arrays import SPACED, Texts, mix, shingles, text_slices, words
-from basketminer.llm.text_rows import map_texts
+from basketminer.llm.text_rows import map_batches, map_texts
 from basketminer.runtime import materialize, materialize_sized
 from basketminer.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def common_shingles(docs: DataFrame, documents: int, text_col: str, size: int) -
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[often].view(np.int64)), pa.array(count[often])], ["shingle", "n"])
 
-    counted = docs.select(text_col).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counted = map_batches(docs.select(text_col), run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     table = counted.where(F.col("n") >= max(4, COMMON_SHARE / 2 * documents)).toArrow()
     shingle, n = table["shingle"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(shingle)
@@ -140,7 +140,7 @@ def repeated_shingles(docs: DataFrame, parts: int, common: tuple[np.ndarray, np.
         shingle = (value * spread + rest).view(np.int64)
         return pa.table({"set_id": ids[owner], "n": n[owner].astype(np.int64), "shingle": shingle, "sets": sets.astype(np.int64)})
 
-    blocks = docs.select(text_col).mapInArrow(
+    blocks = map_batches(docs.select(text_col),
         send, "part long, ids binary, n binary, runs binary, low binary, high binary")
     return blocks.groupBy("part").applyInArrow(count, "set_id long, n long, shingle long, sets long")
 

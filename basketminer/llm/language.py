@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketminer.llm.text_rows import fold, wider_schema
+from basketminer.llm.text_rows import fold, map_batches, wider_schema
 from basketminer.sources.tables import read_table
 
 # Bounds of the sample for one language: texts drawn by the hash of their id, and bytes of its dictionary.
@@ -81,7 +81,7 @@ def predict_language(docs: DataFrame, dictionaries: dict[str, bytes], kept: list
                 [*rows, pa.array(named, pa.string()), pa.array(scores, pa.float64()), accepted],
                 [*kept, "lang_pred", "score", "accepted"])
 
-    return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(
+    return map_batches(docs.select(*kept, F.col(text_col).alias("_text")),
         run, wider_schema(docs, kept, "lang_pred string, score double, accepted boolean"))
 
 

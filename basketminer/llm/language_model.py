@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.llm.text_arrays import LOWER, SPACED, Texts, Words, span_hashes, spans, text_slices
-from basketminer.llm.text_rows import fold, wider_schema
+from basketminer.llm.text_rows import fold, map_batches, wider_schema
 from basketminer.runtime import materialize
 from basketminer.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def frequent_words(docs: DataFrame, text_col: str) -> np.ndarray:
                 often = n >= max(1, n.sum() // 100_000)
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
 
-    counted = docs.select(text_col).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = map_batches(docs.select(text_col), run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word").toArrow()
     return np.sort(top["word"].to_numpy().view(np.uint64))
 
@@ -97,7 +97,7 @@ def count_pairs(docs: DataFrame, frequent: np.ndarray, text_col: str) -> np.ndar
             part = seen[a : a + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["pair", "n"])
 
-    table = docs.select(text_col).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = map_batches(docs.select(text_col), run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(CLASSES * CLASSES)
     out[table["pair"].to_numpy()] = table["n"].to_numpy()
     return out.reshape(CLASSES, CLASSES)
@@ -195,7 +195,7 @@ def rare_word_sums(docs: DataFrame, frequent: np.ndarray, parts: int, groups: in
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                         ["group", "keys", "log_sums", "known", "class", "distinct"])
 
-    blocks = docs.select(text_col, train_col).mapInArrow(
+    blocks = map_batches(docs.select(text_col, train_col),
         send, "part long, keys binary, copies binary, runs binary, words binary")
     return blocks.groupBy("part").applyInArrow(
         count, "group long, keys binary, log_sums binary, known binary, class long, distinct long")
@@ -257,7 +257,7 @@ def score_documents(docs: DataFrame, kept: list[str], train_col: str, text_col:
                     [*(batch.column(k).slice(first, last - first) for k in range(len(kept))), *columns], schema.names)
 
     schema = wider_schema(docs, kept, "n_tokens long, _known long, _base double, _score double, _key long")
-    rows = docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(run, schema)
+    rows = map_batches(docs.select(*kept, F.col(text_col).alias("_text")), run, schema)
     texts = materialize(add_text_sums(sums))
     log = F.coalesce("_log", F.lit(0.0))
     return rows.join(texts, "_key", "left").select(

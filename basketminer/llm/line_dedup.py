@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.llm.text_arrays import SPACED, Texts, range_hashes, text_slices, without_each, words
-from basketminer.llm.text_rows import wider_schema
+from basketminer.llm.text_rows import map_batches, wider_schema
 from basketminer.runtime import materialize
 from basketminer.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def line_table(docs: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(sizes), pa.array(table.ravel()))], schema.names)
 
     schema = wider_schema(docs, ["doc_id"], "line_no long, line long, halves array<long>")
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return map_batches(docs.select("doc_id", "text"), run, schema)
 
 
 def line_variants(docs: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def line_variants(docs: DataFrame) -> DataFrame:
                      pa.array(key.view(np.int64)), pa.array(place), pa.array([t for part in own for t in part], pa.string())],
                     schema.names)
 
-    return docs.select("doc_id", "text", "lines").mapInArrow(run, schema)
+    return map_batches(docs.select("doc_id", "text", "lines"), run, schema)
 
 
 def one_edit_apart(a: list[str], b: list[str]) -> bool:
@@ -110,7 +110,7 @@ def _verified(pairs: DataFrame) -> DataFrame:
             texts = zip(batch.column("own_text"), batch.column("other_text"))
             yield batch.filter(pa.array([one_edit_apart(split(a), split(b)) for a, b in texts], pa.bool_()))
 
-    return pairs.mapInArrow(run, pairs.schema)
+    return map_batches(pairs, run, pairs.schema)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

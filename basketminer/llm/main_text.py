@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.llm.html_blocks import Block, page_blocks
-from basketminer.llm.text_rows import wider_schema
+from basketminer.llm.text_rows import map_batches, wider_schema
 from basketminer.sources.tables import read_table
 
 # Invented pages; a block of main text begins with the mark.
@@ -122,7 +122,7 @@ def extract_main_text(pages: DataFrame, tree: Tree, kept: list[str], html_col: s
                 [*(batch.column(k) for k in range(len(kept))), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], [*kept, "text", "n_chars"])
 
-    return pages.select(*kept, F.col(html_col).alias("_html")).mapInArrow(run, wider_schema(pages, kept, "text string, n_chars long"))
+    return map_batches(pages.select(*kept, F.col(html_col).alias("_html")), run, wider_schema(pages, kept, "text string, n_chars long"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

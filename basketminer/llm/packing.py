@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.llm.text_arrays import text_slices
-from basketminer.llm.text_rows import wider_schema
+from basketminer.llm.text_rows import map_batches, wider_schema
 from basketminer.llm.token_ids import word_encoder
 from basketminer.runtime import materialize_sized
 from basketminer.sources.tables import read_table
@@ -112,7 +112,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, kept: list[str], text_col: st
                                                             pa.array(ids.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(run, schema)
+    return map_batches(docs.select(*kept, F.col(text_col).alias("_text")), run, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:

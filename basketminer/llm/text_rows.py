@@ -11,6 +11,22 @@ from pyspark.sql.types import StructType
 
 from basketminer.llm.text_arrays import Texts, text_slices
 
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` with batches of bounded size, however long the texts are.
+
+    By default a batch is 10,000 rows, which both the JVM and Python hold whole.
+    A session that sets Spark's own limit of bytes keeps it; else it gets BATCH_BYTES.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_BYTES_CONF, None) is None:
+        conf.set(BATCH_BYTES_CONF, BATCH_BYTES)
+    return df.mapInArrow(run, schema)
+
 
 def wider_schema(docs: DataFrame, kept: Sequence[str], new_columns: str) -> StructType:
     """The ``kept`` columns of ``docs`` followed by the new columns, given as names with types."""
@@ -33,7 +49,7 @@ def map_texts(docs: DataFrame, compute: Callable[[Texts], Sequence], new_columns
                 rows = [batch.column(k).slice(first, last - first) for k in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*rows, *map(pa.array, compute(texts))], names)
 
-    return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(run, schema)
+    return map_batches(docs.select(*kept, F.col(text_col).alias("_text")), run, schema)
 
 
 def fold(id_col: str, folds: int) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.llm.text_arrays import LETTERS, Texts, mix, run_hashes, text_slices, words
-from basketminer.llm.text_rows import fold, map_texts
+from basketminer.llm.text_rows import fold, map_batches, map_texts
 from basketminer.sources.tables import read_table
 
 # Labelled documents that a model is fitted on, at most; they are drawn by the hash of their id.
@@ -101,13 +101,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
         for batch in batches:
             for first, last, texts in text_slices(batch.column(1)):
                 numbers, owner = text_features(texts)
-                order = np.argsort(owner, kind="stable")
-                parts = np.split(numbers[order], np.searchsorted(owner[order], np.arange(1, len(texts))))
+                found, n = np.unique(owner << HASH_BITS | numbers, return_counts=True)
+                bounds = np.searchsorted(found >> HASH_BITS, np.arange(len(texts) + 1))
+                # Five bytes a feature, in one pair of arrays a slice, as the whole sample is held here.
+                at, n = (found & (1 << HASH_BITS) - 1).astype(np.int32), np.minimum(n, 3).astype(np.uint8)
                 ids, labelled = (batch.column(k).slice(first, last - first).to_pylist() for k in (0, 2))
-                for doc_id, part, label in zip(ids, parts, labelled):
-                    # Five bytes a feature, as the whole sample is held here.
-                    at, n = np.unique(part, return_counts=True)
-                    documents.append((doc_id, at.astype(np.int32), np.minimum(n, 3).astype(np.uint8), label))
+                documents += [(doc_id, at[a:b], n[a:b], label)
+                              for doc_id, a, b, label in zip(ids, bounds[:-1], bounds[1:], labelled)]
         documents.sort(key=lambda d: d[0])
         np.random.default_rng(0).shuffle(documents)
         model = fit_ftrl([d[1:] for d in documents])
@@ -115,7 +115,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
             [pa.array([*model.features, -1], pa.int64()), pa.array([*model.weights, model.bias], pa.float64())],
             ["feature", "weight"])
 
-    table = sample.coalesce(1).mapInArrow(fit, "feature long, weight double").toArrow()
+    table = map_batches(sample.coalesce(1), fit, "feature long, weight double").toArrow()
     feature, weight = table["feature"].to_numpy(), table["weight"].to_numpy()
     bias = weight[feature < 0]
     return ToxicityModel(feature[feature >= 0], weight[feature >= 0], float(bias[0]) if len(bias) else 0.0)
