@@ -166,10 +166,12 @@ def mine_levels(baskets: DataFrame, count_above: int | Level, max_size: int | No
     if sorted(levels) != list(range(1, len(levels) + 1)):
         raise ValueError("saved levels must be 1..n without gaps")
     # Cached once: every pass scans it. (Passes skip baskets too narrow for
-    # them, so empty baskets may stay in.)
+    # them, so empty baskets may stay in.) A cache of the caller's stays.
     wanted = [*seg, "items"]
     projected = baskets if baskets.columns == wanted else baskets.select(*seg, F.col(items_col).alias("items"))
-    source = keep(projected)
+    level = projected.storageLevel
+    own = not (level.useMemory or level.useDisk)
+    source = keep(projected) if own else projected
     try:
         if 1 not in levels:
             counts = item_counts(source, segment_cols=seg)
@@ -181,13 +183,15 @@ def mine_levels(baskets: DataFrame, count_above: int | Level, max_size: int | No
                 trimmed = None if seg else trim_to_frequent(source, levels[1])
                 spread = has_wide_baskets(trimmed if trimmed is not None else source)
                 if trimmed is not None:
-                    source.unpersist()
-                    source = trimmed
+                    if own:
+                        source.unpersist()
+                    source, own = trimmed, True
             level = next_level(source, levels, k, count_above, segment_cols=seg, spread_wide=spread)
             levels[k] = materialize_sized(level)
             k += 1
     finally:
-        source.unpersist()
+        if own:
+            source.unpersist()
     return levels
 
 
@@ -195,8 +199,11 @@ def mine_counted(baskets: DataFrame, divisor: int, max_size: int | None = 4, ite
                  ) -> tuple[dict[int, Sized], int]:
     """Mines with m = floor(N / divisor), N counted on the same cached basket table."""
     source = keep(baskets.select(F.col(items_col).alias("items")))
-    n = source.count()
-    return mine_levels(source, n // divisor, max_size), n
+    try:
+        n = source.count()
+        return mine_levels(source, n // divisor, max_size), n
+    finally:
+        source.unpersist()
 
 
 def union_levels(levels: Mapping[int, Sized], segment_cols: Sequence[str] = ()) -> Sized:

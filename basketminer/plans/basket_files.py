@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from basketminer.functions.items import (
     clean_item,
     drop_trailing_cr,
-    is_printable_itemset,
-    level_line,
-    printed_key,
     split_tokens,
     strip_token_spaces,
 )
@@ -149,27 +146,20 @@ def resume_mining(spark: SparkSession, tables_dir: str, prefix: str, out_prefix:
                   saved: tuple[int, ...] = (1, 2), max_size: int = 4) -> DataFrame:
     """Continues a stopped run from its saved level folders.
 
-    The saved levels are read back (and not recomputed or rewritten), the
-    baskets are rescanned, and the missing levels up to ``max_size`` are mined
-    and written to ``<out_prefix><k>``. Returns all levels.
+    The saved levels are read back (and not recomputed or rewritten), with the
+    itemsets that their text could not carry; the baskets are rescanned, and the
+    missing levels up to ``max_size`` are mined and written to ``<out_prefix><k>``,
+    their unprintable itemsets to ``<out_prefix>_unprintable``. Returns all levels.
     """
     lines = basket_lines(spark, tables_dir)
     n = lines.count()
-    start = {k: read_itemset_levels(spark, prefix, (k,)) for k in saved}
+    aside = spark.read.parquet(f"{prefix}_unprintable").select("itemset", "k", "support_count")
+    start = {k: read_itemset_levels(spark, prefix, (k,)).unionByName(aside.where(F.col("k") == k)) for k in saved}
     levels = mine_levels(clean_baskets(lines), n // 100, max_size, start=start)
-    for k in range(max(saved) + 1, max_size + 1):
-        new = levels[k].df if k in levels else None
-        if new is None:
-            new = spark.createDataFrame([], "itemset array<string>, k int, support_count bigint")
-        write_itemset_levels_single(new, f"{out_prefix}{k}", k)
-    return union_levels(levels).df
-
-
-def write_itemset_levels_single(level: DataFrame, path: str, k: int) -> None:
-    """Writes one level folder; a helper for resuming, where only new levels are written."""
-    rows = level.where(is_printable_itemset("itemset")).select(
-        printed_key("itemset", F.lit(k)).alias("key"), level_line("itemset", "support_count", F.lit(k)).alias("line"))
-    rows.orderBy("key").select("line").write.mode("errorifexists").text(path)
+    itemsets = union_levels(levels).df
+    first = max(saved) + 1
+    write_itemset_levels(itemsets.where(F.col("k") >= first), out_prefix, max_size, min_size=first)
+    return itemsets
 
 
 def ingest_basket_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,9 @@ rerun; readers take the latest complete version.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.functions.items import wall_clock
@@ -33,7 +34,7 @@ def _receipt_batch(lines: DataFrame) -> DataFrame:
 
 
 def initial_basket_table(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The basket table from the lines loaded so far: one row per closed receipt."""
+    """The basket table from the lines loaded so far: one row per given receipt."""
     batch = _receipt_batch(lines)
     joined = receipts.select("receipt_id").join(batch, "receipt_id", "left")
     items = F.coalesce(F.col("items"), F.array().cast("array<string>"))
@@ -42,16 +43,19 @@ def initial_basket_table(receipts: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(F.size(items) > 0, "initial").otherwise("empty").alias("source"), "last_loaded_at")
 
 
-def merge_basket_batch(table: DataFrame, lines: DataFrame) -> DataFrame:
+def merge_basket_batch(table: DataFrame, lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Upserts a batch of late lines into the basket table by ``receipt_id``.
 
+    ``receipts`` holds the closed receipts; those that the table lacks are inserted.
+
     Touched receipts get the union of items and the later load time; a receipt
     that had no items before becomes ``new``, one that had becomes ``merged``.
-    Lines of receipts missing from the table (not closed) are ignored.
+    Lines of receipts in neither (not closed) are ignored.
     """
     batch = _receipt_batch(lines).select("receipt_id", F.col("items").alias("_new"),
                                          F.col("last_loaded_at").alias("_new_loaded"))
-    joined = table.join(batch, "receipt_id", "left")
+    opened = initial_basket_table(receipts.join(table, "receipt_id", "left_anti"), lines.limit(0))
+    joined = table.unionByName(opened).join(batch, "receipt_id", "left")
     touched = F.col("_new").isNotNull()
     items = F.when(touched, F.array_sort(F.array_union("items", "_new"))).otherwise(F.col("items"))
     source = (F.when(~touched, F.col("source"))
@@ -65,16 +69,20 @@ def late_line_basket_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
                             cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
     """Builds the basket table as of ``cutoff`` and merges the lines loaded later.
 
-    Version 0 holds the table from lines loaded before the cutoff, version 1
-    the table after merging the later lines; version 1 equals a full rebuild.
+    Version 0 holds the receipts opened, or with lines loaded, before the cutoff;
+    version 1 the table after merging the later lines and receipts, which equals
+    a full rebuild.
     """
     base = output_location(spark, "late_line_basket_upsert", out_dir)
     receipts = receipts_with_status(spark, tables_dir)
     lines = _line_batches(spark, tables_dir)
     c = wall_clock(cutoff)
-    write_table(initial_basket_table(receipts, lines.where(F.col("loaded_at") < c)), f"{base}/version=0")
+    early = lines.where(F.col("loaded_at") < c)
+    known = receipts.where(F.col("opened_at") < c).select("receipt_id").unionByName(early.select("receipt_id"))
+    so_far = receipts.join(known, "receipt_id", "left_semi")
+    write_table(initial_basket_table(so_far, early), f"{base}/version=0")
     current = spark.read.parquet(f"{base}/version=0")
-    write_table(merge_basket_batch(current, lines.where(F.col("loaded_at") >= c)), f"{base}/version=1")
+    write_table(merge_basket_batch(current, lines.where(F.col("loaded_at") >= c), receipts), f"{base}/version=1")
     return spark.read.parquet(f"{base}/version=1")
 
 
@@ -118,28 +126,31 @@ def apply_day_batches(arrivals: DataFrame, counts: DataFrame | None, after: dt.d
 def run_item_counts(spark: SparkSession, tables_dir: str, base: str, through: dt.date) -> DataFrame:
     """Brings the count table under ``base`` up to day ``through``, resuming after the last applied day.
 
-    Each run writes ``<base>/through=<day>`` and never rewrites an older
-    version; the latest version names the last applied day.
+    Each run writes its table to a new folder and then names it in
+    ``<base>/applied``, so a run that stops before that leaves nothing that a
+    reader would take, and can simply be started again.
     """
-    done = _applied_days(spark, base)
-    last = max(done) if done else None
-    if last is not None and last >= through:
-        return spark.read.parquet(f"{base}/through={last.isoformat()}")
-    counts = spark.read.parquet(f"{base}/through={last.isoformat()}") if last else None
-    table = apply_day_batches(receipt_item_arrivals(spark, tables_dir), counts, last, through)
-    write_table(table, f"{base}/through={through.isoformat()}")
-    return spark.read.parquet(f"{base}/through={through.isoformat()}")
-
-
-def _applied_days(spark: SparkSession, base: str) -> list[dt.date]:
-    """Days of the versions written so far (each version folder is ``through=<day>``)."""
+    done = _last_applied(spark, base)
+    counts = spark.read.parquet(f"{base}/{done['folder']}") if done else None
+    if done and done["through"] >= through:
+        return counts
+    last = done["through"] if done else None
+    folder = f"counts-{uuid.uuid4().hex}"
+    write_table(apply_day_batches(receipt_item_arrivals(spark, tables_dir), counts, last, through), f"{base}/{folder}")
+    applied = spark.createDataFrame([(through, folder)], "through date, folder string")
+    write_table(applied.coalesce(1), f"{base}/applied", mode="append")
+    return spark.read.parquet(f"{base}/{folder}")
+
+
+def _last_applied(spark: SparkSession, base: str) -> Row | None:
+    """The last applied day and the folder of its table, or None before the first run."""
     try:
-        versions = spark.read.parquet(base).select("through").distinct().collect()
+        applied = spark.read.parquet(f"{base}/applied")
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return []
+            return None
         raise
-    return sorted(v[0] if isinstance(v[0], dt.date) else dt.date.fromisoformat(str(v[0])) for v in versions)
+    return applied.orderBy(F.desc("through"), "folder").first()
 
 
 def incremental_item_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -260,6 +260,7 @@ def threshold_for_itemset_budget(spark: SparkSession, tables_dir: str, budget: i
         if itemsets.rows > budget or trial == 0:
             break
         trial //= 2
+    baskets.unpersist()
     if itemsets.rows > budget:
         top = itemsets.df.orderBy(F.col("support_count").desc()).limit(budget + 1)
         answer = top.agg(F.min("support_count")).first()[0]

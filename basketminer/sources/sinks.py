@@ -36,8 +36,8 @@ def printed_levels(itemsets: DataFrame) -> DataFrame:
 
 
 def write_itemset_levels(itemsets: DataFrame, prefix: str, max_size: int = 4,
-                         single_file: bool = False) -> DataFrame:
-    """Writes level k to the text folder ``<prefix><k>`` for k = 1..max_size.
+                         single_file: bool = False, min_size: int = 1) -> DataFrame:
+    """Writes level k to the text folder ``<prefix><k>`` for k = min_size..max_size.
 
     Empty levels are written as empty folders. Unprintable itemsets are saved
     as Parquet under ``<prefix>_unprintable``. Returns the unprintable rows.
@@ -45,7 +45,7 @@ def write_itemset_levels(itemsets: DataFrame, prefix: str, max_size: int = 4,
     unprintable = itemsets.where(~is_printable_itemset("itemset"))
     unprintable.write.mode("errorifexists").parquet(f"{prefix}_unprintable")
     printable = itemsets.where(is_printable_itemset("itemset"))
-    for k in range(1, max_size + 1):
+    for k in range(min_size, max_size + 1):
         level = printable.where(F.col("k") == k).select(printed_key("itemset", "k").alias("key"),
                                                          level_line("itemset", "support_count", "k").alias("line"))
         if single_file:
