@@ -22,12 +22,14 @@ from basketminer.functions.items import (
     split_tokens,
     strip_token_spaces,
 )
+from basketminer.operators.baskets import canonicalize_baskets
 from basketminer.operators.mining import mine_levels, union_levels
 from basketminer.operators.rules import association_rules
 from basketminer.plans.sqlgen import frequent_itemsets_sql, itemset_ctes, rule_ctes, rules_sql
+from basketminer.runtime import keep
 from basketminer.sources.sinks import printed_levels, rule_report, write_itemset_levels, write_table
 from basketminer.sources.tables import output_location, read_table
-from basketminer.sources.text import lines_to_baskets, read_itemset_levels
+from basketminer.sources.text import lines_to_baskets, read_baskets, read_itemset_levels
 
 RULE_REPORT_COLUMNS = ["itemset", "antecedent", "consequent", "support_count", "antecedent_count", "confidence"]
 
@@ -63,10 +65,11 @@ def canonical_text_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def basket_file_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item of the basket lines, counted as baskets holding it and as occurrences."""
     baskets = clean_baskets(basket_lines(spark, tables_dir), distinct=False)
-    per_basket = baskets.select(F.explode(F.array_distinct("items")).alias("item"), "items").select(
-        "item", F.size(F.filter("items", lambda x: x == F.col("item"))).alias("n"))
-    return per_basket.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"),
-                                          F.sum("n").cast("long").alias("occurrences"))
+    # Items are sorted, so an item that differs from the one before it is its basket's first.
+    marked = F.transform("items", lambda item, at: F.struct(
+        item.alias("item"), (~item.eqNullSafe(F.get("items", at - 1))).alias("first")))
+    return baskets.select(F.inline(marked)).groupBy("item").agg(
+        F.count_if("first").alias("baskets"), F.count(F.lit(1)).alias("occurrences"))
 
 
 def _mine_lines(spark: SparkSession, tables_dir: str, max_size: int, distinct: bool = True):
@@ -90,6 +93,22 @@ def mine_basket_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     return itemsets
 
 
+def mine_text_files(spark: SparkSession, path: str | list[str], prefix: str, count_above: int | None = None,
+                    max_size: int = 4) -> DataFrame:
+    """The counting job on text files, one basket per line, with a chosen threshold.
+
+    Itemsets in more than ``count_above`` lines (by default N/100) are written to
+    the level folders ``<prefix>1``, ``<prefix>2``, ... and returned.
+    """
+    baskets = keep(canonicalize_baskets(read_baskets(spark, path)))
+    if count_above is None:
+        count_above = baskets.count() // 100
+    itemsets = union_levels(mine_levels(baskets, count_above, max_size)).df
+    write_itemset_levels(itemsets, prefix, max_size)
+    baskets.unpersist()
+    return itemsets
+
+
 def write_level_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prints the frequent itemsets of the basket lines as level text; returns (k, rank, line)."""
     levels, _ = _mine_lines(spark, tables_dir, 4)
@@ -129,14 +148,15 @@ def rules_with_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return association_rules(union_levels(levels), 0.25, sizes=(3,)).select(*RULE_REPORT_COLUMNS)
 
 
-def rules_from_levels(spark: SparkSession, prefix: str, report_path: str | None = None) -> DataFrame:
-    """The rule program: rules above 25 % from saved level folders 1-3.
+def rules_from_levels(spark: SparkSession, prefix: str, report_path: str | None = None,
+                      min_confidence: float = 0.25) -> DataFrame:
+    """The rule program: rules above ``min_confidence`` from saved level folders 1-3.
 
     A missing folder, a bad count or a missing subset count fails the job. The
     report is written to ``report_path`` when given.
     """
     itemsets = read_itemset_levels(spark, prefix, (1, 2, 3))
-    rules = association_rules(itemsets, 0.25, sizes=(3,), must_exist=True).select(*RULE_REPORT_COLUMNS)
+    rules = association_rules(itemsets, min_confidence, sizes=(3,), must_exist=True).select(*RULE_REPORT_COLUMNS)
     if report_path:
         rule_report(rules).orderBy("rank").select("line").write.text(report_path)
     return rules

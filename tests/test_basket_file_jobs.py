@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from basketminer.__main__ import main
 from basketminer.plans import basket_files as B
 from basketminer.sources.text import read_itemset_levels
 from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
@@ -42,3 +43,18 @@ def test_ingest_is_idempotent(spark, sf001, scratch):
     assert_matches_sql(first, sf001, B.INGEST_BASKET_LINES_SQL, "ingest")
     again = B.ingest_basket_lines(spark, sf001, out_dir=scratch)
     assert_matches_sql(again, sf001, B.INGEST_BASKET_LINES_SQL, "ingest rerun")
+
+
+def test_commands_mine_text_files_and_report_rules(spark, scratch):
+    os.makedirs(f"{scratch}/baskets")
+    with open(f"{scratch}/baskets/a.csv", "w", newline="") as file:
+        file.write("rye bread,milk,jam\r\nmilk,ryebread,jam,milk\r\n")
+    with open(f"{scratch}/baskets/b.csv", "w") as file:
+        file.write("milk\n\njam,milk\n")
+    main(["mine-text", f"{scratch}/baskets", "--out", f"{scratch}/level", "--above", "1", "--max-size", "3"])
+    back = {tuple(r["itemset"]): r["support_count"] for r in read_itemset_levels(spark, f"{scratch}/level", (1, 2, 3)).collect()}
+    assert back == {("jam",): 3, ("milk",): 4, ("ryebread",): 2, ("jam", "milk"): 3, ("jam", "ryebread"): 2,
+                    ("milk", "ryebread"): 2, ("jam", "milk", "ryebread"): 2}
+    main(["rules-from-levels", f"{scratch}/level", "--out", f"{scratch}/report", "--confidence", "0.7"])
+    assert {r["value"] for r in spark.read.text(f"{scratch}/report").collect()} == {
+        "[ryebread]==>[jam, milk][100.0]", "[jam, ryebread]==>[milk][100.0]", "[milk, ryebread]==>[jam][100.0]"}
