@@ -21,12 +21,12 @@ from basketminer.runtime import Sized, join_side
 
 def contained_itemsets(baskets: DataFrame, levels: Mapping[int, DataFrame | Sized], max_size: int,
                        key_cols: Sequence[str], items_col: str = "items") -> DataFrame:
-    """(key, items, itemset) for each frequent itemset of up to ``max_size`` items inside each basket."""
+    """(key, itemset) for each frequent itemset of up to ``max_size`` items inside each basket."""
     parts = []
     for size in range(1, max_size + 1):
         if size not in levels:
             break
-        combos = prefix_combinations(baskets, levels, size, items_col, keep_cols=[*key_cols, items_col])
+        combos = prefix_combinations(baskets, levels, size, items_col, keep_cols=list(key_cols))
         level = levels[size]
         right = join_side(level).select(F.col("itemset"))
         parts.append(combos.join(right, "itemset", "left_semi"))
@@ -38,7 +38,7 @@ def contained_itemsets(baskets: DataFrame, levels: Mapping[int, DataFrame | Size
 
 def matching_rules(baskets: DataFrame, rules: DataFrame | Sized, levels: Mapping[int, DataFrame | Sized],
                    key_cols: Sequence[str], max_antecedent: int, items_col: str = "items") -> DataFrame:
-    """Rules whose antecedent lies in the basket: key, items, antecedent and the rule columns."""
+    """Rules whose antecedent lies in the basket: key, antecedent and the rule columns."""
     contained = contained_itemsets(baskets, levels, max_antecedent, key_cols, items_col)
     rule_side = join_side(rules)
     return contained.withColumnRenamed("itemset", "antecedent").join(rule_side, "antecedent")
@@ -56,11 +56,13 @@ def recommend(baskets: DataFrame, rules: DataFrame | Sized, levels: Mapping[int,
 
     Items already in the basket are not suggested; an item's score is the
     highest confidence among the rules suggesting it. Ties go to the item that
-    sorts first. Columns: key columns, rank, item, score.
+    sorts first. Columns: key columns, rank, item, score. Keys must not be null.
     """
     matched = matching_rules(baskets, rules, levels, key_cols, max_antecedent, items_col)
-    candidates = matched.select(*key_cols, F.element_at("consequent", 1).alias("item"), "confidence", items_col)
-    candidates = candidates.where(~F.array_contains(F.col(items_col), F.col("item")))
-    scored = candidates.groupBy(*key_cols, "item").agg(F.max("confidence").alias("score"))
-    ranked = top_per_key(scored, key_cols, [F.col("score").desc(), F.col("item").asc()], n)
+    scored = matched.groupBy(*key_cols, F.element_at("consequent", 1).alias("item")).agg(
+        F.max("confidence").alias("score"))
+    # Matched rules carry only the key; what a basket holds is taken out once per suggested item.
+    held = baskets.select(*key_cols, F.explode(items_col).alias("item"))
+    new = scored.join(held, [*key_cols, "item"], "left_anti")
+    ranked = top_per_key(new, key_cols, [F.col("score").desc(), F.col("item").asc()], n)
     return ranked.select(*key_cols, F.col("rank").cast("int").alias("rank"), "item", "score")

@@ -33,7 +33,7 @@ def rule_holdout_evaluation(spark: SparkSession, tables_dir: str, split: dt.date
         "antecedent", F.element_at("consequent", 1).alias("y"), "confidence"))
     test = keep(closed_receipt_baskets(spark, tables_dir, ["receipt_id", "opened_at"], where=~train)
                 .where(F.size("items") >= 2).select("receipt_id", "items"))
-    matched = matching_rules(test, rules, mined.levels, ["receipt_id"], max_antecedent=3)
+    matched = matching_rules(test, rules, mined.levels, ["receipt_id", "items"], max_antecedent=3)
     # A rule serves query (B, h) when h is not in its antecedent and its
     # consequent is not in B minus h.
     served = matched.select("receipt_id", "items", "y", "confidence",
