@@ -15,27 +15,32 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 _MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+def changelog_writer(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+        batch.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All emitted rows with their ``batch_id``, one attempt per batch; empty when nothing was emitted."""
+def read_changelog(spark: SparkSession, path: str, schema: str, where: Column | None = None) -> DataFrame:
+    """The emitted rows with their ``batch_id``, one attempt per batch; empty when nothing was emitted.
+
+    ``where`` on the columns that the log is partitioned by reads only those partitions.
+    """
     try:
         changes = spark.read.parquet(path)
     except Exception as error:
         if not any(code in str(error) for code in _MISSING):
             raise
         return spark.createDataFrame([], f"{schema}, batch_id int")
+    if where is not None:
+        changes = changes.where(where)
     # One row per micro-batch: small whatever the data size.
     chosen = changes.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return changes.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
