@@ -3,7 +3,8 @@
 import pytest
 
 from basketminer.plans import receipts as R
-from tests.helpers import assert_matches_sql
+from basketminer.plans.retail import closed_receipt_baskets
+from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
 
 CASES = [
     (R.receipt_baskets, R.RECEIPT_BASKETS_SQL),
@@ -72,3 +73,22 @@ def test_member_recommendations_skip_bought_items(spark, sf001):
         ranks.sort()
         assert [rank for rank, _ in ranks] == list(range(1, len(ranks) + 1))
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
+
+
+def test_member_recommendations_match_brute_force(spark, sf0001):
+    rules = [(set(r["antecedent"]), r["consequent"][0], r["confidence"])
+             for r in R.association_rules_receipts(spark, sf0001).collect() if len(r["consequent"]) == 1]
+    bought = {}
+    for r in closed_receipt_baskets(spark, sf0001, ["receipt_id", "member_id"]).collect():
+        if r["member_id"] is not None:
+            bought.setdefault(r["member_id"], set()).update(r["items"])
+    expected = []
+    for member, items in bought.items():
+        scores = {}
+        for antecedent, item, confidence in rules:
+            if antecedent <= items and item not in items:
+                scores[item] = max(confidence, scores.get(item, 0))
+        best = sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:3]
+        expected += [(member, rank, item, score) for rank, (item, score) in enumerate(best, 1)]
+    assert expected
+    assert_same_rows(spark_rows(R.member_next_basket_recommendations(spark, sf0001)), expected, "member recommendations")
