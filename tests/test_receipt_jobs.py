@@ -1,6 +1,7 @@
 """Receipt jobs against brute-force DuckDB statements on the sf0.01 and odd tables."""
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from basketminer.plans import receipts as R
 from basketminer.plans.retail import closed_receipt_baskets
@@ -54,6 +55,16 @@ def test_unbounded_mining_includes_every_subset(spark, sf001):
                 assert rows[sub] >= count
 
 
+def test_unbounded_mining_matches_fpgrowth(spark, sf001):
+    baskets = closed_receipt_baskets(spark, sf001).select("items").cache()
+    n = baskets.count()
+    # FPGrowth keeps counts from the share times n, rounded up: here one more than n // 100.
+    model = FPGrowth(itemsCol="items", minSupport=(n // 100 + 0.5) / n).fit(baskets)
+    expected = [(sorted(r["items"]), len(r["items"]), r["freq"]) for r in model.freqItemsets.collect()]
+    mined = R.frequent_itemsets_unbounded(spark, sf001)
+    assert_same_rows(spark_rows(mined, ["itemset", "k", "support_count"]), expected, "itemsets of every size")
+
+
 def test_member_recommendations_skip_bought_items(spark, sf001):
     from tests.helpers import sql_rows
     recs = R.member_next_basket_recommendations(spark, sf001).collect()
