@@ -45,10 +45,7 @@ def raw_baskets(lines: DataFrame) -> DataFrame:
 
 def clean_baskets(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """Adds ``items``: tokens with spaces deleted, sorted; distinct unless ``distinct`` is false."""
-    items = strip_token_spaces(split_tokens(drop_trailing_cr(F.col("line"))))
-    if distinct:
-        items = F.array_distinct(items)
-    return lines.withColumn("items", F.array_sort(items))
+    return canonicalize_baskets(raw_baskets(lines), distinct)
 
 
 def parse_basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
