@@ -24,6 +24,8 @@ from basketminer.sources.tables import read_table
 TRAINING_DOCUMENTS = 12_000
 REJECT_FROM = 0.3
 HASH_BITS = 20
+# A feature counts at most so often in a text, in fitting and in scoring: repeated words must not outweigh all others.
+MOST_COUNTED = 3
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,9 @@ class ToxicityModel:
     def scores(self, texts: Texts) -> np.ndarray:
         dense = np.zeros(1 << HASH_BITS)
         dense[self.features] = self.weights
-        numbers, owner = text_features(texts)
-        sums = np.bincount(owner, dense[numbers], len(texts)) if len(owner) else np.zeros(len(texts))
+        numbers, counts, bounds = counted_features(texts)
+        owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        sums = np.bincount(owner, dense[numbers] * counts, len(texts))
         return 1 / (1 + np.exp(-np.clip(sums + self.bias, -35, 35)))
 
 
@@ -55,6 +58,15 @@ def text_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes) >> np.uint64(64 - HASH_BITS)).astype(np.int64), np.concatenate(owners)
 
 
+def counted_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct feature numbers, their counts up to MOST_COUNTED, and the texts' bounds in both."""
+    numbers, owner = text_features(texts)
+    found, counts = np.unique(owner << HASH_BITS | numbers, return_counts=True)
+    bounds = np.searchsorted(found >> HASH_BITS, np.arange(len(texts) + 1))
+    # Five bytes a feature, as a whole training sample is held at once.
+    return (found & (1 << HASH_BITS) - 1).astype(np.int32), np.minimum(counts, MOST_COUNTED).astype(np.uint8), bounds
+
+
 def fit_ftrl(documents: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 6, alpha: float = 2.0, beta: float = 1.0,
              l1: float = 5.0, l2: float = 0.0) -> ToxicityModel:
     """Fits the weights on documents (distinct feature numbers, their counts, label), one after another."""
@@ -100,11 +112,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
         documents = []
         for batch in batches:
             for first, last, texts in text_slices(batch.column(1)):
-                numbers, owner = text_features(texts)
-                found, n = np.unique(owner << HASH_BITS | numbers, return_counts=True)
-                bounds = np.searchsorted(found >> HASH_BITS, np.arange(len(texts) + 1))
-                # Five bytes a feature, in one pair of arrays a slice, as the whole sample is held here.
-                at, n = (found & (1 << HASH_BITS) - 1).astype(np.int32), np.minimum(n, 3).astype(np.uint8)
+                at, n, bounds = counted_features(texts)
                 ids, labelled = (batch.column(k).slice(first, last - first).to_pylist() for k in (0, 2))
                 documents += [(doc_id, at[a:b], n[a:b], label)
                               for doc_id, a, b, label in zip(ids, bounds[:-1], bounds[1:], labelled)]

@@ -5,11 +5,14 @@ import re
 import zlib
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from basketminer.llm import decontamination, exact_dedup, jaccard_join, language, language_model, line_dedup
 from basketminer.llm import main_text, packing, toxicity, url_filter
+from basketminer.llm.text_arrays import text_slices
 from tests.helpers import assert_matches_sql
 
 LONG = " ".join(f"w{k}" for k in range(40))
@@ -89,8 +92,20 @@ def test_held_out_accuracy(spark):
     langs = language.document_languages(spark, tables).where("held_out").join(read("documents").select("doc_id", "lang"), "doc_id")
     right, known = langs.where("lang = lang_pred").count(), langs.where("lang IS NOT NULL").count()
     assert right > 0.95 * known
-    toxic = toxicity.document_toxicity(spark, tables).where("held_out").join(read("labels"), "doc_id").toPandas()
-    assert toxic[toxic.toxic == 1].predicted.mean() > 0.7 and toxic[toxic.toxic == 0].predicted.mean() < 0.02
+    toxic = toxicity.document_toxicity(spark, tables).where("held_out").join(read("labels"), "doc_id")
+    toxic = toxic.join(read("documents").selectExpr("doc_id", "size(split(text, ' ')) > 300 AS long"), "doc_id").toPandas()
+    for found in (toxic, toxic[toxic.long]):
+        assert found[found.toxic == 1].predicted.mean() > 0.7 and found[found.toxic == 0].predicted.mean() < 0.02
+
+
+def test_repeated_words_do_not_add_up_in_toxicity():
+    # Invented texts of the same features, each at least three times.
+    (_, _, texts), = text_slices(pa.array(["calm sea " * 5, "calm sea " * 500, "", "sea"]))
+    numbers, _, bounds = toxicity.counted_features(texts)
+    features = numbers[: bounds[1]]
+    scores = toxicity.ToxicityModel(features, np.full(len(features), 0.1), -1.0).scores(texts)
+    assert scores[0] == pytest.approx(scores[1]) and scores[2] == pytest.approx(1 / (1 + np.exp(1)))
+    assert scores[3] == pytest.approx(1 / (1 + np.exp(0.9)))
 
 
 def test_language_model_beats_single_word_counts(spark):
