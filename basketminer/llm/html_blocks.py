@@ -17,6 +17,8 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that tell what a page has or allows, as has-sidebar or comments-open, not what the element is.
+_STATE = re.compile(r"(?:has|no|with|without)[-_].*|.*[-_](?:open|closed|enabled|disabled)", re.I | re.S)
 
 # Elements that stay within a line of text; all others begin a new block.
 INLINE = frozenset(
@@ -31,9 +33,17 @@ ASIDE_WORDS = frozenset(
     "newsletter notice notices notification overlay pager pagination popup promo promotion recommended related replies "
     "reply search share sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar widget"
     .split())
+# Of these words, those that mark sections whose articles are comments or teasers, never the page's own article.
+OTHER_TEXT_WORDS = frozenset("comment comments discussion disqus recommended related replies reply".split())
 # These mark boilerplate only outside the article: an article may have a header of its own.
 HEADER_WORDS = frozenset("header masthead".split())
 ARTICLE_TAGS = frozenset("article main".split())
+# All other elements end an open head, whose end tag is optional.
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes".split())
+
+# How surely a part of a page is boilerplate. WRAPPED parts are in a form, or in an article inside a MARKED element: they
+# are text if the page has less text elsewhere. MARKED ones have a word of the above; an article inside may still be text.
+TEXT, WRAPPED, MARKED, ASIDE = range(4)
 
 
 @dataclass
@@ -48,30 +58,46 @@ class Block:
     heading: bool
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not in_article:
-        return True
+def _own_level(tag: str, attributes: str, in_article: bool) -> int:
+    if tag == "form" and not in_article:
+        level = WRAPPED
+    elif tag in ASIDE_TAGS or tag == "header" and not in_article:
+        return ASIDE
+    else:
+        level = TEXT
     if not attributes or tag in ("html", "body") or tag in ARTICLE_TAGS:
-        return False
+        return level
     if _HIDDEN.search(attributes):
-        return True
-    names = {w.lower() for m in _NAMES.findall(attributes) for w in _PART.findall("".join(m))}
-    return bool(names & ASIDE_WORDS or not in_article and names & HEADER_WORDS)
+        return ASIDE
+    names = {w.lower() for m in _NAMES.findall(attributes) for name in "".join(m).split() if not _STATE.fullmatch(name)
+             for w in _PART.findall(name)}
+    if names & OTHER_TEXT_WORDS:
+        return ASIDE
+    return MARKED if names & ASIDE_WORDS or not in_article and names & HEADER_WORDS else level
+
+
+def _level(tag: str, attributes: str, in_article: bool, around: int) -> int:
+    """The level of an element inside one of level ``around``."""
+    if tag in ARTICLE_TAGS and around in (WRAPPED, MARKED):
+        return TEXT if tag == "main" else WRAPPED
+    return max(around, _own_level(tag, attributes, in_article))
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's blocks with text, in page order, with character references decoded and white space made single."""
     blocks: list[Block] = []
     pieces: list[tuple[str, bool]] = []  # text, inside a link
-    stack: list[tuple[str, bool, bool, bool]] = []  # tag, in an article, in an aside, in a heading
+    levels: list[int] = []  # of the blocks
+    stack: list[tuple[str, bool, int, bool]] = []  # tag, in an article, level, in a heading
     links, done = 0, 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(t for t, _ in pieces)).split())
         if text:
-            _, article, aside, heading = stack[-1] if stack else ("", False, False, False)
+            _, article, level, heading = stack[-1] if stack else ("", False, TEXT, False)
             linked = sum(len(t.split()) for t, link in pieces if link)
-            blocks.append(Block(text, len(text.split()), linked, article, aside, heading))
+            blocks.append(Block(text, len(text.split()), linked, article, level >= MARKED, heading))
+            levels.append(level)
         pieces.clear()
 
     for m in _MARKUP.finditer(page):
@@ -81,6 +107,9 @@ def page_blocks(page: str) -> list[Block]:
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        if not m["close"] and tag not in HEAD_TAGS and stack and stack[-1][0] == "head":
+            end_block()
+            stack.pop()
         if tag == "a":
             links = 0 if m["close"] else 1
         if tag == "br":
@@ -101,10 +130,14 @@ def page_blocks(page: str) -> list[Block]:
                 stack.pop()
             if stack and stack[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 stack.pop()
-            _, article, aside, heading = stack[-1] if stack else ("", False, False, False)
-            stack.append((tag, article or tag in ARTICLE_TAGS, aside or _is_aside(tag, m["attributes"], article),
+            _, article, level, heading = stack[-1] if stack else ("", False, TEXT, False)
+            stack.append((tag, article or tag in ARTICLE_TAGS, _level(tag, m["attributes"], article, level),
                           heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
     if done < len(page):
         pieces.append((page[done:], links > 0))
     end_block()
+    unlinked = [sum(b.words - b.link_words for b, own in zip(blocks, levels) if own == level) for level in (TEXT, WRAPPED)]
+    if unlinked[WRAPPED] <= unlinked[TEXT]:
+        for block, level in zip(blocks, levels):
+            block.aside |= level == WRAPPED
     return blocks

@@ -123,6 +123,30 @@ def test_main_text_keeps_the_article():
     assert main_text.main_text(None, tree) == main_text.main_text("", tree) == ""
 
 
+# Invented pages around one article.
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'>{}<div class='sidebar'><p>Our readers also liked this.</p></div></div>",
+    "<div class='content-sidebar-wrap'><main>{}</main></div><div><a href=/r>All rights are reserved by the duck pond society.</a></div>",
+    "<div class='has-sidebar'>{}</div>",
+    "<div class='post comments-open'>{}<div id='comments'><article><p>What a very nice text about these ducks!</p></article></div></div>",
+    "<form id='page'><div class='menu'><a href=/>Home</a></div>{}<div class='footer'>All rights reserved</div></form>",
+    "<html><head><meta charset=utf-8><title>T</title><body>{}</body></html>",
+    "<html><head><title>T</title>{}",
+    "{}<div class='related'><article><p>Ten more ponds that you should see this year, with all of their ducks.</p></article></div>",
+    "{}<div class='sidebar'><article><p>Ten more ponds.</p></article></div>",
+])
+def test_wrappers_do_not_hide_the_article(page):
+    article = "<article><h1>Ducks</h1><p>They swim on the pond all day long.</p><div class='ad'>Buy now</div></article>"
+    assert main_text.main_text(page.format(article), main_text.fit_block_tree()) == "Ducks\nThey swim on the pond all day long."
+
+
+def test_form_around_a_page_without_article_element():
+    # An invented page.
+    text = "The ferry keeps its summer times until the end of the month, the harbour office said on Monday."
+    page = f"<body><form><div><a href=/>Home</a></div><div><h1>Ferry</h1><p>{text}</p></div></form></body>"
+    assert text in main_text.main_text(page, main_text.fit_block_tree())
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0
