@@ -123,16 +123,16 @@ def repeated_shingles(docs: DataFrame, parts: int, common: tuple[np.ndarray, np.
             for c, kind in (("ids", np.int64), ("n", np.uint32), ("runs", np.uint32), ("low", np.uint32), ("high", np.uint16)))
         owner = np.repeat(np.arange(len(ids)), runs)
         value = low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32)
-        order = np.argsort(value, kind="stable") if part < 0 else np.lexsort((ids[owner], value))
+        order = np.lexsort((ids[owner], value))
         value, owner = value[order], owner[order]
+        new = np.ones(len(value), bool)  # a set can come from several slices
+        new[1:] = (value[1:] != value[:-1]) | (ids[owner[1:]] != ids[owner[:-1]])
+        value, owner = value[new], owner[new]
         if part < 0:
             number = value.astype(np.int64)
             value, sets = usual[number] // spread & np.uint64(2**48 - 1), (1 << 40) + counts[number]
             rest = usual[number] % spread
         else:
-            new = np.ones(len(value), bool)  # a set can come from several slices
-            new[1:] = (value[1:] != value[:-1]) | (ids[owner[1:]] != ids[owner[:-1]])
-            value, owner = value[new], owner[new]
             edges = np.append(np.flatnonzero(np.diff(value, prepend=value[:1] + np.uint64(1))), len(value))
             sets = np.repeat(np.diff(edges), np.diff(edges))
             more = sets > 1

@@ -57,6 +57,14 @@ def test_near_duplicates_against_all_pairs(docs):
     assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_shingles_of_copies_come_once(spark):
+    copies = spark.createDataFrame([(LONG,)] * 40, "text string").repartition(4)
+    common = jaccard_join.common_shingles(copies, 40, "text", 5)
+    assert len(common[0]) == 36
+    found = jaccard_join.repeated_shingles(copies, 2, common)
+    assert found.count() == found.select("set_id", "shingle").distinct().count() == 36
+
+
 def test_packing_round_trip(docs):
     rows = packing.pack_documents(docs, ["doc_id"], with_ids=True).collect()
     tokenizer = Tokenizer.from_str(packing.read_vocabulary())
