@@ -220,11 +220,21 @@ def measure_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,
                     percent: int = SIMILAR_PERCENT, kept: tuple[str, ...] = ()) -> DataFrame:
-    """doc_id, the ``kept`` columns, n_shingles and component_id for every row.
+    """doc_id, the ``kept`` columns, n_shingles and component_id for every row, as in ``first_of_component``."""
+    found = first_of_component(docs, id_col, text_col, size, percent, kept)
+    return found.select("doc_id", *kept, "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def first_of_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,
+                       percent: int = SIMILAR_PERCENT, kept: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the ``kept`` columns and n_shingles of every row, with the ``first`` row of its component.
+
+    ``first`` holds that row's doc_id and ``kept`` columns. It is the smallest by
+    these, in this order, where rows without an id come last.
 
     Two documents are linked when their sets of distinct ``size``-word shingles
-    have a Jaccard similarity of ``percent`` or more; component_id is the
-    smallest id that a document reaches by links. A document of fewer words has
+    have a Jaccard similarity of ``percent`` or more; a component is
+    all that a document reaches by links. A document of fewer words has
     one shingle, all its words; one without words or text has none and is linked
     with nothing. Rows that repeat an id have the same component only if they
     are linked. Other columns are not read.
@@ -237,14 +247,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = near_sets(repeated, percent)
 
     # The smallest document of each set, then of each component: both are minimums before any row is joined.
-    sets = rows.df.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    own = F.struct(F.col("doc_id").isNull().alias("_no_id"), "doc_id", *kept)
+    sets = rows.df.where("n_shingles > 0").groupBy("set_id").agg(F.min(own).alias("least"))
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     placed = materialize(placed)
-    least = materialize(placed.groupBy("root").agg(F.min("least").alias("component_id")))
-    named = materialize(placed.join(least, "root").select("set_id", "component_id"))
+    least = materialize(placed.groupBy("root").agg(F.min("least").alias("first")))
+    named = materialize(placed.join(least, "root").select("set_id", "first"))
     return rows.df.withColumn("set_id", F.when(F.col("n_shingles") > 0, F.col("set_id"))).join(named, "set_id", "left").select(
-        "doc_id", *kept, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", *kept, "n_shingles", F.coalesce("first", own).alias("first"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketminer.llm.decontamination import find_benchmark_passages
 from basketminer.llm.exact_dedup import exact_duplicates, lower_ascii
-from basketminer.llm.jaccard_join import near_duplicates
+from basketminer.llm.jaccard_join import first_of_component
 from basketminer.llm.packing import pack_documents
 from basketminer.llm.toxicity import REJECT_FROM, score_toxicity, train_toxicity
 from basketminer.runtime import materialize
@@ -48,9 +48,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near duplicates: that with the smallest id."""
+    """One document of each component of near duplicates: that with the smallest id, then text hash; null ids come last."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("_text_hash"))
-    found = near_duplicates(keyed, kept=("_text_hash",)).where("component_id <> doc_id")
+    found = first_of_component(keyed, kept=("_text_hash",)).where(
+        "NOT (first.doc_id <=> doc_id AND first._text_hash <=> _text_hash)")
     return _without(docs, materialize(found.select(F.col("doc_id").alias("_id"), "_text_hash")))
 
 

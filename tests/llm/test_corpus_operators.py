@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from basketminer.llm import decontamination, exact_dedup, jaccard_join, language, language_model, line_dedup
 from basketminer.llm import main_text, packing, toxicity, url_filter
 from basketminer.llm.text_arrays import text_slices
@@ -65,6 +66,17 @@ def test_shingles_of_copies_come_once(spark):
     assert found.count() == found.select("set_id", "shingle").distinct().count() == 36
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    # Invented rows: near copies with null and repeated ids, and other texts that share an id with them.
+    other = " ".join(f"v{k}" for k in range(40))
+    rows = [(None, LONG), (3, LONG + " x"), (3, LONG + " y"), (4, LONG + " z"), (3, other), (None, other + " x"),
+            (None, "far away"), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(found) == 5 and {(3, other), (None, "far away"), (None, ""), (None, None)} < set(found)
+    assert {i for i, text in found if text and text.startswith(LONG)} == {3}
+
+
 def test_packing_round_trip(docs):
     rows = packing.pack_documents(docs, ["doc_id"], with_ids=True).collect()
     tokenizer = Tokenizer.from_str(packing.read_vocabulary())
