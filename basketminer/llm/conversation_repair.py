@@ -161,13 +161,12 @@ def find_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> Da
     rows = _in_order(turns).select(
         "conv_id", "turn", "role", "digest", F.when(initial.isin("s", "u", "a"), initial).otherwise("-").alias("initial"),
         F.when(said == "", "b").when(F.right(said, F.lit(1)).isin(".", "!", "?"), "-").otherwise("t").alias("fault"))
+    if conversations is not None:
+        rows = rows.union(conversations.select("conv_id").distinct().select("conv_id", *(
+            F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns[1:])))
     copies = Window.partitionBy("conv_id", "role", "digest").orderBy(F.col("turn").asc_nulls_first())
     fault = F.when((F.col("fault") != "b") & (F.row_number().over(copies) > 1), "d").otherwise(F.col("fault"))
     coded = rows.repartition("conv_id").withColumn("code", F.concat("initial", fault))
-    if conversations is not None:
-        none = [F.lit(None).cast(coded.schema[c].dataType).alias(c) for c in ("turn", "role", "digest", "code")]
-        coded = coded.select("conv_id", "turn", "role", "digest", "code").union(
-            conversations.select("conv_id").distinct().select("conv_id", *none)).repartition("conv_id")
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(FOUND).fields])
     arrow = to_arrow_schema(schema)
 
