@@ -10,9 +10,6 @@ quotes, brackets and tabs stay as they are; no Unicode normalization is done.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +24,10 @@ from basketminer.operators.mining import mine_levels, union_levels
 from basketminer.operators.rules import association_rules
 from basketminer.plans.sqlgen import frequent_itemsets_sql, itemset_ctes, rule_ctes, rules_sql
 from basketminer.runtime import keep
-from basketminer.sources.sinks import printed_levels, rule_report, write_itemset_levels, write_table
+from basketminer.sources.attempts import read_version, write_once, write_version
+from basketminer.sources.sinks import printed_levels, rule_report, write_itemset_levels
 from basketminer.sources.tables import output_location, read_table
-from basketminer.sources.text import lines_to_baskets, read_baskets, read_itemset_levels
+from basketminer.sources.text import lines_to_baskets, read_baskets, read_itemset_levels, read_unprintable
 
 RULE_REPORT_COLUMNS = ["itemset", "antecedent", "consequent", "support_count", "antecedent_count", "confidence"]
 
@@ -170,7 +168,7 @@ def resume_mining(spark: SparkSession, tables_dir: str, prefix: str, out_prefix:
     """
     lines = basket_lines(spark, tables_dir)
     n = lines.count()
-    aside = spark.read.parquet(f"{prefix}_unprintable").select("itemset", "k", "support_count")
+    aside = read_unprintable(spark, prefix)
     start = {k: read_itemset_levels(spark, prefix, (k,)).unionByName(aside.where(F.col("k") == k)) for k in saved}
     levels = mine_levels(clean_baskets(lines), n // 100, max_size, start=start)
     itemsets = union_levels(levels).df
@@ -197,33 +195,19 @@ def ingest_basket_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
         "source_file", "line_no", "items", "width", "is_empty")
 
 
-def latest_version(spark: SparkSession, base: str) -> DataFrame | None:
-    """The newest complete version of a versioned table, or None before the first one."""
-    try:
-        table = spark.read.parquet(base)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-            raise
-        return None
-    newest = table.agg(F.max("version")).first()[0]
-    return table.where(F.col("version") == newest).drop("version")
-
-
 def upsert_version(df: DataFrame, base: str, keys: list[str]) -> DataFrame:
     """Upserts ``df`` by ``keys`` into the versioned table under ``base`` and returns the new version.
 
     The new version holds the previous version's rows whose keys ``df`` does
-    not have, plus all of ``df``. Versions are written once and never
-    replaced; a run stopped part way leaves an incomplete folder that readers
-    ignore, so rerunning gives the same table and never duplicates a key.
+    not have, plus all of ``df``. A run stopped part way commits nothing, so
+    rerunning gives the same table and never duplicates a key.
     """
     spark = df.sparkSession
-    previous = latest_version(spark, base)
-    merged = df if previous is None else previous.join(df.select(*keys), keys, "left_anti").unionByName(df)
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    path = f"{base}/version=v{stamp}{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    previous = read_version(spark, base)
+    merged = df if previous is None else previous[1].join(df.select(*keys), keys, "left_anti").unionByName(df)
+    version = 0 if previous is None else previous[0] + 1
+    write_version(merged, base, version)
+    return read_version(spark, base, version)[1]
 
 
 # Issue codes of a quarantined basket line, in sorted order.
@@ -257,8 +241,7 @@ def validate_basket_lines(spark: SparkSession, tables_dir: str, out_dir: str | N
     flagged = grouped.select("source_file", "line_no", "line", issues.alias("issues"),
                              F.size(tokens).cast("int").alias("n_tokens")).where(F.size("issues") > 0)
     path = output_location(spark, "validate_basket_lines", out_dir)
-    write_table(flagged, path)
-    return spark.read.parquet(path)
+    return write_once(flagged, path)
 
 
 # ---------------------------------------------------------------------------

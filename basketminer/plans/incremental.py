@@ -2,9 +2,9 @@
 
 Without a transactional table format, an upsert is written as a new version
 of the table: the current version is joined by key with the batch of new
-rows, and the result goes to the next version folder. The version folders
-are written once and never overwritten, so a stopped run can simply be
-rerun; readers take the latest complete version.
+rows, and the result becomes the next version. Versions are committed once
+complete and never overwritten, so a stopped run can simply be rerun; readers
+take the latest one.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketminer.functions.items import wall_clock
 from basketminer.plans.retail import qualifying_lines, receipts_with_status
+from basketminer.sources.attempts import read_version, write_version
 from basketminer.sources.sinks import write_table
 from basketminer.sources.tables import output_location
 
@@ -80,10 +81,10 @@ def late_line_basket_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
     early = lines.where(F.col("loaded_at") < c)
     known = receipts.where(F.col("opened_at") < c).select("receipt_id").unionByName(early.select("receipt_id"))
     so_far = receipts.join(known, "receipt_id", "left_semi")
-    write_table(initial_basket_table(so_far, early), f"{base}/version=0")
-    current = spark.read.parquet(f"{base}/version=0")
-    write_table(merge_basket_batch(current, lines.where(F.col("loaded_at") >= c), receipts), f"{base}/version=1")
-    return spark.read.parquet(f"{base}/version=1")
+    write_version(initial_basket_table(so_far, early), base, 0)
+    current = read_version(spark, base, 0)[1]
+    write_version(merge_basket_batch(current, lines.where(F.col("loaded_at") >= c), receipts), base, 1)
+    return read_version(spark, base, 1)[1]
 
 
 # ---------------------------------------------------------------------------

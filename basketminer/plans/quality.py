@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketminer.sources.sinks import write_table
+from basketminer.sources.attempts import write_once
 from basketminer.sources.tables import output_location, read_table
 
 LINE_COLUMNS = ["receipt_id", "line_no", "product_id", "item_text", "quantity", "unit_price", "voided",
@@ -28,8 +28,7 @@ def dedupe_receipt_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Writes the receipt lines with re-sent copies collapsed; nothing else is filtered."""
     table = distinct_lines_with_copies(read_table(spark, tables_dir, "receipt_lines"))
     path = output_location(spark, "dedupe_receipt_lines", out_dir)
-    write_table(table, path)
-    return spark.read.parquet(path).select(*LINE_COLUMNS, "copies")
+    return write_once(table, path).select(*LINE_COLUMNS, "copies")
 
 
 # Issue codes of a quarantined receipt line, in sorted order.
@@ -67,8 +66,7 @@ def validate_receipt_lines(spark: SparkSession, tables_dir: str, out_dir: str |
         "receipt_id", "line_no", "product_id", "quantity", "voided", "scanned_at", "loaded_at",
         issues.alias("issues"), "copies").where(F.size("issues") > 0)
     path = output_location(spark, "validate_receipt_lines", out_dir)
-    write_table(flagged, path)
-    return spark.read.parquet(path)
+    return write_once(flagged, path)
 
 
 EVENT_COLUMNS = ["event_id", "session_id", "member_id", "product_id", "action", "quantity", "device", "event_ts",
@@ -92,8 +90,7 @@ def dedupe_cart_events(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Writes the cart events collapsed to their first arrival, one row per event id."""
     table = first_arrivals(read_table(spark, tables_dir, "cart_events"))
     path = output_location(spark, "dedupe_cart_events", out_dir)
-    write_table(table, path)
-    return spark.read.parquet(path).select(*EVENT_COLUMNS, "copies", "redelivered")
+    return write_once(table, path).select(*EVENT_COLUMNS, "copies", "redelivered")
 
 
 # ---------------------------------------------------------------------------

@@ -29,7 +29,8 @@ from basketminer.plans.retail import (
 )
 from basketminer.plans.sqlgen import frequent_itemsets_sql, itemset_ctes, rule_ctes, rules_sql
 from basketminer.runtime import keep, materialize_sized
-from basketminer.sources.sinks import write_rules, write_table
+from basketminer.sources.attempts import write_once
+from basketminer.sources.sinks import write_rules
 from basketminer.sources.tables import output_location
 
 ITEMSET_COLUMNS = ["itemset", "k", "support_count"]
@@ -51,8 +52,7 @@ def receipt_baskets(spark: SparkSession, tables_dir: str, out_dir: str | None =
     table = baskets.select("receipt_id", "store_id", "opened_at", "items",
                            F.size("items").cast("int").alias("width"))
     path = output_location(spark, "receipt_baskets", out_dir)
-    write_table(table, path)
-    return spark.read.parquet(path)
+    return write_once(table, path)
 
 
 def receipt_baskets_with_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

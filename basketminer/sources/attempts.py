@@ -55,13 +55,23 @@ def write_version(df: DataFrame, path: str, version: int, partition_by: Sequence
         commit(spark, f"{path}/_commits", version, attempt)
 
 
-def read_version(spark: SparkSession, path: str, version: int | None = None, column: str = "version") -> tuple[int, DataFrame] | None:
-    """The given version, or the newest one, with its number; None if it wasn't committed."""
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Writes a table to a path that holds no complete one yet, and reads it back."""
+    spark = df.sparkSession
+    if committed(spark, f"{path}/_commits"):
+        raise FileExistsError(f"{path} holds a table already")
+    write_version(df, path, 0)
+    return read_version(spark, path, 0)[1]
+
+
+def read_version(spark: SparkSession, path: str, version: int | None = None, before: int | None = None) -> tuple[int, DataFrame] | None:
+    """The given version, or the newest one (``before`` another), with its number; None if there is none."""
     found = committed(spark, f"{path}/_commits")
-    version = max(found, default=None) if version is None else version
+    if version is None:
+        version = max((v for v in found if before is None or v < before), default=None)
     if version not in found:
         return None
-    return version, spark.read.parquet(f"{path}/{column}={version}/attempt={found[version]}")
+    return version, spark.read.parquet(f"{path}/version={version}/attempt={found[version]}")
 
 
 def read_versions(spark: SparkSession, path: str, schema: str, where: Column | None = None, column: str = "version") -> DataFrame:

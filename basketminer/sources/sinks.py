@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketminer.functions.items import is_printable_itemset, level_line, printed_key, rule_line
 from basketminer.operators.ranking import with_global_rank
+from basketminer.sources.attempts import commit, committed, new_attempt
 
 
 def printed_levels(itemsets: DataFrame) -> DataFrame:
@@ -40,10 +41,16 @@ def write_itemset_levels(itemsets: DataFrame, prefix: str, max_size: int = 4,
     """Writes level k to the text folder ``<prefix><k>`` for k = min_size..max_size.
 
     Empty levels are written as empty folders. Unprintable itemsets are saved
-    as Parquet under ``<prefix>_unprintable``. Returns the unprintable rows.
+    as Parquet under ``<prefix>_unprintable``. Each folder holds one subfolder
+    per attempt, and ``<prefix>_commits`` names the complete one, so a stopped
+    write can be repeated with the same prefix. Returns the unprintable rows.
     """
+    spark = itemsets.sparkSession
+    if committed(spark, f"{prefix}_commits"):
+        raise FileExistsError(f"{prefix} holds levels already")
+    attempt = new_attempt()
     unprintable = itemsets.where(~is_printable_itemset("itemset"))
-    unprintable.write.mode("errorifexists").parquet(f"{prefix}_unprintable")
+    unprintable.write.parquet(f"{prefix}_unprintable/attempt={attempt}")
     printable = itemsets.where(is_printable_itemset("itemset"))
     for k in range(min_size, max_size + 1):
         level = printable.where(F.col("k") == k).select(printed_key("itemset", "k").alias("key"),
@@ -52,7 +59,8 @@ def write_itemset_levels(itemsets: DataFrame, prefix: str, max_size: int = 4,
             ordered = level.repartition(1).sortWithinPartitions("key")
         else:
             ordered = level.orderBy("key")
-        ordered.select("line").write.mode("errorifexists").text(f"{prefix}{k}")
+        ordered.select("line").write.text(f"{prefix}{k}/attempt={attempt}")
+    commit(spark, f"{prefix}_commits", 0, attempt)
     return unprintable
 
 

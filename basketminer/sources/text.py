@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.functions.items import drop_trailing_cr, split_tokens
+from basketminer.sources.attempts import committed
 
 
 def lines_to_baskets(df: DataFrame, line_col: str = "line", items_col: str = "items") -> DataFrame:
@@ -50,12 +51,29 @@ def parse_level_lines(lines: DataFrame, k: int) -> DataFrame:
         itemset.alias("itemset"), F.lit(k).alias("k"), count.alias("support_count"))
 
 
+def _level_folder(spark: SparkSession, prefix: str, name: str) -> str:
+    """The folder of a level, or within it the committed attempt."""
+    attempt = committed(spark, f"{prefix}_commits").get(0)
+    if attempt:
+        return f"{prefix}{name}/attempt={attempt}"
+    if "attempt" in spark.read.text(f"{prefix}{name}").columns:
+        raise FileNotFoundError(f"the levels of {prefix} were not written to the end")
+    return f"{prefix}{name}"
+
+
+def read_unprintable(spark: SparkSession, prefix: str) -> DataFrame:
+    """The itemsets (itemset, k, support_count) that were set aside as text can't carry them."""
+    return spark.read.parquet(_level_folder(spark, prefix, "_unprintable")).select("itemset", "k", "support_count")
+
+
 def read_itemset_levels(spark: SparkSession, prefix: str, levels: Iterable[int] = (1, 2, 3, 4)) -> DataFrame:
     """Loads the level folders ``<prefix>1``, ``<prefix>2``, ... into one itemset table.
 
-    Every file in each folder is read. A missing folder fails at once.
+    Every file in each folder is read; of levels written by this library, those
+    of the complete attempt. A missing folder fails at once, and so do levels
+    whose writing stopped.
     """
-    frames = [parse_level_lines(spark.read.text(f"{prefix}{k}"), k) for k in levels]
+    frames = [parse_level_lines(spark.read.text(_level_folder(spark, prefix, str(k))), k) for k in levels]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

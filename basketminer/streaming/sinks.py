@@ -1,49 +1,51 @@
 """Exactly-once tables from streaming queries.
 
 A streaming aggregate in update mode emits, per micro-batch, the rows whose
-value changed. ``changelog_writer`` writes each micro-batch attempt to its own
-write-once folder ``batch_id=<n>/attempt=<id>``. A batch retried after a
-failure is written again under a new attempt, and ``read_changelog`` keeps one
-complete attempt per batch, so a restart neither loses nor doubles a batch and
-nothing written earlier is ever deleted; the query's checkpoint records which
-batches are done. ``latest_rows`` reads the table back as the last emitted row
-of every key.
+value changed. ``changelog_writer`` writes each micro-batch as a version of its own
+that readers see once it is committed. A batch retried after a failure is written
+again, unless it was committed before, so a restart neither loses nor doubles a batch
+and nothing written earlier is ever deleted. ``latest_rows`` reads the table back as
+the last emitted row of every key.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-_MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+from basketminer.sources.attempts import read_version, read_versions, write_version
 
 
 def changelog_writer(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+        write_version(batch, path, batch_id, partition_by, column="batch_id")
     return write
 
 
 def read_changelog(spark: SparkSession, path: str, schema: str, where: Column | None = None) -> DataFrame:
-    """The emitted rows with their ``batch_id``, one attempt per batch; empty when nothing was emitted.
+    """The emitted rows with their ``batch_id``; empty when nothing was emitted.
 
     ``where`` on the columns that the log is partitioned by reads only those partitions.
     """
-    try:
-        changes = spark.read.parquet(path)
-    except Exception as error:
-        if not any(code in str(error) for code in _MISSING):
-            raise
-        return spark.createDataFrame([], f"{schema}, batch_id int")
-    if where is not None:
-        changes = changes.where(where)
-    # One row per micro-batch: small whatever the data size.
-    chosen = changes.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return changes.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
+    return read_versions(spark, path, schema, where, column="batch_id")
+
+
+def count_merger(path: str, key_cols: Sequence[str], count_col: str) -> Callable[[DataFrame, int], None]:
+    """Adds each micro-batch's rows, one per occurrence of a key, to a table of counts.
+
+    A version of the table holds all counts up to its micro-batch. A retried batch
+    starts from the version before it, so it is never counted twice.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(count_col))
+        before = read_version(batch.sparkSession, path, before=batch_id)
+        if before is not None:
+            counts = counts.unionByName(before[1]).groupBy(*key_cols).agg(F.sum(count_col).alias(count_col))
+        write_version(counts, path, batch_id)
+    return merge
 
 
 def latest_rows(changes: DataFrame, key_cols: Sequence[str]) -> DataFrame:

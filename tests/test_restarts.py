@@ -7,6 +7,9 @@ import pytest
 
 from basketminer.operators.mining import mine_levels
 from basketminer.plans import basket_files, incremental
+from basketminer.sources import attempts, sinks
+from basketminer.sources.text import read_itemset_levels, read_unprintable
+from basketminer.streaming.sinks import changelog_writer, count_merger, read_changelog
 from tests.helpers import assert_matches_sql
 
 
@@ -53,3 +56,49 @@ def test_item_counts_can_be_started_again_after_a_failed_write(spark, sf0001, sc
     monkeypatch.setattr(incremental, "write_table", write)
     found = incremental.run_item_counts(spark, sf0001, scratch, through)
     assert_matches_sql(found, sf0001, incremental.INCREMENTAL_ITEM_COUNTS_SQL, "item counts")
+
+
+# Invented itemsets; the bracketed one can't be printed.
+LEVELS = [(["milk"], 1, 5), (["[promo]"], 1, 4), (["milk", "rye"], 2, 3)]
+
+
+def test_levels_can_be_written_again_after_a_failed_write(spark, scratch, monkeypatch):
+    itemsets = spark.createDataFrame(LEVELS, "itemset array<string>, k int, support_count long")
+    prefix, finish = f"{scratch}/level", sinks.commit
+
+    def fail(*args):
+        raise OSError("stopped while writing")
+
+    monkeypatch.setattr(sinks, "commit", fail)
+    with pytest.raises(OSError):
+        sinks.write_itemset_levels(itemsets, prefix, 2)
+    with pytest.raises(FileNotFoundError):
+        read_itemset_levels(spark, prefix, (1, 2))
+    monkeypatch.setattr(sinks, "commit", finish)
+    sinks.write_itemset_levels(itemsets, prefix, 2)
+    found = read_itemset_levels(spark, prefix, (1, 2)).unionByName(read_unprintable(spark, prefix))
+    assert sorted(map(tuple, found.select("itemset", "k", "support_count").collect())) == sorted(LEVELS)
+    with pytest.raises(FileExistsError):
+        sinks.write_itemset_levels(itemsets, prefix, 2)
+
+
+def test_readers_take_committed_attempts_only(spark, scratch):
+    path, rows = f"{scratch}/counts", spark.range(3)
+    rows.write.parquet(f"{path}/batch_id=0/attempt=stopped")
+    assert read_changelog(spark, path, "id long").count() == 0
+    merge = count_merger(f"{scratch}/merged", ["id"], "n")
+    for batch in (0, 1, 1, 2):
+        changelog_writer(path)(rows, batch)
+        merge(rows.union(rows.limit(1)), batch)
+    assert read_changelog(spark, path, "id long").count() == 9
+    assert sorted(map(tuple, attempts.read_version(spark, f"{scratch}/merged")[1].collect())) == [(0, 6), (1, 3), (2, 3)]
+    with pytest.raises(FileExistsError):
+        attempts.write_once(rows, f"{scratch}/merged")
+
+
+def test_upsert_goes_on_after_a_failed_write(spark, scratch):
+    table = lambda *rows: spark.createDataFrame(list(rows), "key long, value string")
+    basket_files.upsert_version(table((1, "a"), (2, "b")), scratch, ["key"])
+    table((9, "half")).write.parquet(f"{scratch}/version=1/attempt=stopped")
+    found = basket_files.upsert_version(table((2, "c"), (3, "d")), scratch, ["key"])
+    assert sorted(map(tuple, found.collect())) == [(1, "a"), (2, "c"), (3, "d")]
