@@ -8,6 +8,10 @@ the partial aggregate only sees candidates that can still be frequent. Each
 level is materialized and measured: its row count ends the loop when it is
 empty and its size decides whether the next pass broadcasts it.
 
+When the previous level is too large to broadcast, checking every combination in
+every basket against it would shuffle them all. Then the candidates come first: the
+level is joined with itself, and only what results is looked for in the baskets.
+
 Candidates are taken from the baskets by position, so the same code counts
 baskets of distinct items (each itemset once per basket) and baskets that keep
 repeated items (each choice of positions once, as the counting job of the
@@ -22,17 +26,21 @@ task has to extend all prefixes of a wide basket.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketminer.operators.combinations import extend_prefixes, start_prefixes
 from basketminer.operators.counting import filter_min_support, item_counts, itemset_counts
-from basketminer.operators.pruning import prune_candidates, semi_join_on
+from basketminer.operators.pruning import drop_position, prune_candidates, semi_join_on
 from basketminer.runtime import Sized, broadcast_budget, frame, keep, materialize_sized
 
 WIDE_BASKET = 64
 
+# Candidates beyond the broadcast budget are counted in up to so many parts, each in an expansion of its own.
+MOST_PARTS = 16
+
 # Baskets are trimmed to their frequent items after level 1 when fewer than
 # this share of all basket entries are frequent items.
 TRIM_BELOW_SHARE = 0.9
@@ -134,6 +142,55 @@ def candidate_occurrences(baskets: DataFrame, levels: Mapping[int, Level], k: in
     return prune_candidates(candidates, levels[k - 1], k, skip_last=True, segment_cols=segment_cols)
 
 
+def joined_candidates(previous: DataFrame, k: int, segment_cols: Sequence[str] = ()) -> DataFrame:
+    """The k-itemsets (k of 3 or more) whose (k-1)-subsets are all in the previous level.
+
+    Two itemsets that differ in their last item only are joined to one. Repeated
+    items stay possible: an itemset also joins with itself.
+    """
+    seg = list(segment_cols)
+    ends = previous.select(*seg, F.slice("itemset", 1, k - 2).alias("_begin"), F.element_at("itemset", -1).alias("_last"))
+    longer = ends.join(ends.withColumnRenamed("_last", "_next"), [*seg, "_begin"]).where("_last <= _next")
+    found = longer.select(*seg, F.concat("_begin", F.array("_last", "_next")).alias("itemset"))
+    # The joined two are the subsets without the last item and the last but one.
+    for j in range(1, k - 1):
+        found = semi_join_on(found, drop_position("itemset", j, k), previous, seg)
+    return found
+
+
+def wanted_occurrences(baskets: DataFrame, wanted: Sized, k: int, segment_cols: Sequence[str] = (),
+                       items_col: str = "items", spread_wide: bool = True) -> DataFrame:
+    """Occurrences of the given k-itemsets; baskets are expanded along the itemsets' own beginnings only."""
+    seg = list(segment_cols)
+    begins = {j: Sized(wanted.df.select(*seg, F.slice("itemset", 1, j).alias("itemset")).distinct(), wanted.rows, wanted.bytes)
+              for j in range(1, k)}
+    held = prefix_combinations(baskets, begins, k, items_col, seg, spread_wide=spread_wide)
+    return semi_join_on(held, F.col("itemset"), wanted, seg)
+
+
+def _beyond_budget(level: Level) -> bool:
+    return isinstance(level, Sized) and level.bytes > broadcast_budget(level.df.sparkSession)
+
+
+def _count_beyond_budget(baskets: DataFrame, levels: Mapping[int, Level], k: int, count_above: int | Level, items_col: str,
+                         seg: list[str], spread_wide: bool) -> DataFrame:
+    """Counts above the threshold for a level whose previous one can't be broadcast."""
+    budget = broadcast_budget(baskets.sparkSession)
+    if k > 2 and budget > 0:
+        candidates = materialize_sized(joined_candidates(frame(levels[k - 1]), k, seg))
+        parts = candidates.bytes // budget + 1
+        if parts <= MOST_PARTS:
+            part = F.pmod(F.xxhash64(F.slice("itemset", 1, k - 1)), F.lit(parts))
+            counts = [itemset_counts(wanted_occurrences(
+                baskets, Sized(candidates.df.where(part == p), candidates.rows // parts, candidates.bytes // parts), k, seg,
+                items_col, spread_wide), seg) for p in range(parts)]
+            return filter_min_support(reduce(DataFrame.unionByName, counts), count_above, seg)
+    # Still too many: count first, which adds up within each task, and check the few itemsets above the threshold.
+    small = {j: level for j, level in levels.items() if j < k - 1 and not _beyond_budget(level)}
+    held = prefix_combinations(baskets, small, k, items_col, seg, spread_wide=spread_wide)
+    return prune_candidates(filter_min_support(itemset_counts(held, seg), count_above, seg), levels[k - 1], k, segment_cols=seg)
+
+
 def next_level(baskets: DataFrame, previous: Level | Mapping[int, Level], k: int,
                count_above: int | Level, items_col: str = "items", segment_cols: Sequence[str] = (),
                spread_wide: bool = True) -> DataFrame:
@@ -143,9 +200,12 @@ def next_level(baskets: DataFrame, previous: Level | Mapping[int, Level], k: int
     """
     seg = list(segment_cols)
     levels = dict(previous) if isinstance(previous, Mapping) else {k - 1: previous}
-    occurrences = candidate_occurrences(baskets, levels, k, items_col, seg, spread_wide=spread_wide)
-    counts = itemset_counts(occurrences, seg)
-    return filter_min_support(counts, count_above, seg).select(
+    if _beyond_budget(levels[k - 1]):
+        counts = _count_beyond_budget(baskets, levels, k, count_above, items_col, seg, spread_wide)
+    else:
+        occurrences = candidate_occurrences(baskets, levels, k, items_col, seg, spread_wide=spread_wide)
+        counts = filter_min_support(itemset_counts(occurrences, seg), count_above, seg)
+    return counts.select(
         *seg, "itemset", F.lit(k).alias("k"), "support_count")
 
 

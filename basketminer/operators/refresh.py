@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketminer.operators.counting import itemset_counts
-from basketminer.operators.mining import mine_levels, prefix_combinations, union_levels
-from basketminer.operators.pruning import semi_join_on
+from basketminer.operators.mining import mine_levels, union_levels, wanted_occurrences
 from basketminer.runtime import Sized, materialize_sized
 
 # Itemsets are tracked from this share of the threshold on.
@@ -35,11 +34,8 @@ def count_itemsets(baskets: DataFrame, wanted: Sized, max_size: int) -> DataFram
     """
     counts = []
     for k in range(1, max_size + 1):
-        level = wanted.df.where(F.col("k") == k)
-        begins = {j: Sized(level.select(F.slice("itemset", 1, j).alias("itemset")).distinct(), wanted.rows, wanted.bytes)
-                  for j in range(1, k)}
-        held = semi_join_on(prefix_combinations(baskets, begins, k), F.col("itemset"), Sized(level, wanted.rows, wanted.bytes))
-        counts.append(itemset_counts(held).select("itemset", "support_count"))
+        level = Sized(wanted.df.where(F.col("k") == k), wanted.rows, wanted.bytes)
+        counts.append(itemset_counts(wanted_occurrences(baskets, level, k)).select("itemset", "support_count"))
     return reduce(DataFrame.unionByName, counts)
 
 

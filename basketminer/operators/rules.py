@@ -14,11 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketminer.runtime import Sized, frame, join_side
+from basketminer.runtime import Sized, frame, join_side, materialize_sized
+
+# From 2^7 splits an itemset on, rules are grown instead.
+LONG_ITEMSET = 6
 
 
 def select_levels(itemsets: DataFrame, sizes: Iterable[int] | None) -> DataFrame:
@@ -105,6 +109,33 @@ def confidence_fraction(min_confidence: float | str | Fraction) -> Fraction:
     return value
 
 
+def grown_rules(seeds: DataFrame, itemsets: DataFrame | Sized, min_confidence: float | str | Fraction,
+                must_exist: bool = True, segment_cols: Sequence[str] = ()) -> DataFrame:
+    """The strong rules of itemsets of distinct items, without listing every split.
+
+    Moving an item from the antecedent to the consequent can only lower the
+    confidence. So consequents grow by one item at a time, and only from those of
+    strong rules of the same itemset.
+    """
+    seg = list(segment_cols)
+    seeds = materialize_sized(seeds.select(*seg, "itemset", "support_count"))
+    ends = seeds.df.select(*seg, "itemset", "support_count", F.explode("itemset").alias("_end")).withColumn(
+        "consequent", F.array("_end")).drop("_end")
+    found = []
+    while True:
+        splits = ends.select(*seg, "itemset", F.array_except("itemset", "consequent").alias("antecedent"), "consequent", "support_count")
+        strong = materialize_sized(filter_min_confidence(rule_confidence(splits, itemsets, must_exist, seg), min_confidence))
+        found.append(strong.df)
+        size = len(found)
+        left = strong.df.where(F.size("antecedent") > 1).select(
+            *seg, "itemset", "support_count", F.slice("consequent", 1, size - 1).alias("_begin"), F.element_at("consequent", -1).alias("_last"))
+        right = left.select(*seg, "itemset", "_begin", F.col("_last").alias("_next"))
+        ends = left.join(right, [*seg, "itemset", "_begin"]).where("_last < _next").select(
+            *seg, "itemset", "support_count", F.concat("_begin", F.array("_last", "_next")).alias("consequent"))
+        if strong.empty:
+            return reduce(DataFrame.unionByName, found)
+
+
 def filter_min_confidence(rules: DataFrame, min_confidence: float | str | Fraction = 0.25) -> DataFrame:
     """Keeps rules whose confidence is strictly above the threshold.
 
@@ -130,13 +161,20 @@ def association_rules(itemsets: DataFrame | Sized, min_confidence: float | str |
     with N also consequent_count and lift.
     """
     seg = list(segment_cols)
+    sizes = None if sizes is None else tuple(sizes)
     seeds = select_levels(frame(itemsets), sizes)
-    splits = rule_splits(seeds, seg)
+    # Long itemsets have too many splits to list; with repeated items, though, a split is more than its items.
+    long = (F.size("itemset") > LONG_ITEMSET) & (F.size(F.array_distinct("itemset")) == F.size("itemset"))
+    grow = min_confidence is not None and not single_consequent and (
+        max(sizes, default=0) > LONG_ITEMSET if sizes is not None else not seeds.where(long).isEmpty())
+    splits = rule_splits(seeds.where(~long) if grow else seeds, seg)
     if single_consequent:
         splits = splits.where(F.size("consequent") == 1)
     rules = rule_confidence(splits, itemsets, must_exist, seg)
     if min_confidence is not None:
         rules = filter_min_confidence(rules, min_confidence)
+    if grow:
+        rules = rules.unionByName(grown_rules(seeds.where(long), itemsets, min_confidence, must_exist, seg))
     if n_baskets is not None:
         rules = rule_lift(rules, itemsets, n_baskets, must_exist, seg)
     return rules
