@@ -52,7 +52,7 @@ def subtree_totals(tree: DataFrame, values: Sequence[str]) -> DataFrame:
         left = inner.join(gone.select("node"), "node", "left_anti").join(moved, "node", "left")
         alive = materialize_sized(left.select("node", F.coalesce("_up", "up").alias("up"), "depth", "n", *values,
                                               *(F.coalesce(f"_{a}", a).alias(a) for a in above.values())))
-    known: list[DataFrame] = []
+    known = [] if leaves else [alive.df.select("node", *values)]
     for ended, gone in zip(reversed(leaves), reversed(taken)):
         if known:
             below = reduce(DataFrame.union, known).select(F.col("node").alias("child"), *(F.col(v).alias(f"_{v}") for v in values))
