@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketminer.operators.counting import item_counts
 from basketminer.operators.mining import mine_levels
 from basketminer.plans.retail import (
     CLOSED_RECEIPT_ITEMS_SQL,
@@ -26,6 +27,10 @@ from basketminer.plans.retail import (
 _HASH_SPACE = 1 << 31
 _Z = 5.0
 
+# Items that the frequent-items sketch tracks: at least, and as many as Spark's function allows.
+LEAST_TRACKED = 200_000
+MOST_TRACKED = 1_000_000
+
 
 def sample_filter(key: Column | str, rate: float) -> Column:
     """True for a deterministic ``rate`` share of key values."""
@@ -50,19 +55,32 @@ def _sampled_baskets(spark: SparkSession, tables_dir: str, rate: float) -> DataF
     return baskets_for(receipts, lines)
 
 
-def approx_frequent_items(spark: SparkSession, tables_dir: str, tracked: int = 200_000) -> DataFrame:
-    """Products held by more than N/100 closed receipts, from one bounded-memory pass over all of them.
+def approx_item_counts(baskets: DataFrame, divisor: int, tracked: int = LEAST_TRACKED, most_tracked: int = MOST_TRACKED) -> DataFrame:
+    """Items held by more than N / ``divisor`` baskets of distinct items, with their estimated counts.
 
-    A mergeable frequent-items sketch that tracks ``tracked`` items estimates
-    each count to within about 3.5 / ``tracked`` of all basket entries. That is
-    below 0.001 N while receipts hold fewer than 50 products on average.
+    At most ``divisor`` times the mean basket width of items can be that frequent,
+    and so many are asked of a mergeable frequent-items sketch. It estimates
+    each count to within about 3.5 / (tracked items) of all basket entries, so the
+    number tracked follows the width, too, to keep that below 0.001 N. Should that
+    be more than the sketch can hold, the items are counted exactly.
     """
-    entries = _sampled_baskets(spark, tables_dir, 1.0).select(F.posexplode_outer("items").alias("place", "item"))
-    # More than N/100 baskets can hold at most 100 times the mean basket width of items.
-    top = F.expr(f"approx_top_k(item, {min(tracked, 5000)}, {tracked})")
-    found = entries.agg(top.alias("top"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n"))
-    counts = found.select("n", F.explode("top").alias("t")).select("n", "t.item", F.col("t.count").alias("est_count"))
-    return counts.where(F.col("est_count") > F.floor(F.col("n") / 100)).select("item", "est_count")
+    size = baskets.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("items")).alias("entries")).first()
+    n, entries = size["n"], size["entries"] or 0
+    if not entries:
+        return baskets.sparkSession.createDataFrame([], "item string, est_count bigint")
+    frequent = entries * divisor // n + 1
+    tracked = max(tracked, 3500 * entries // n, frequent)
+    if tracked > most_tracked:
+        counts = item_counts(baskets).select(F.element_at("itemset", 1).alias("item"), F.col("support_count").alias("est_count"))
+    else:
+        top = baskets.select(F.explode("items").alias("item")).agg(F.expr(f"approx_top_k(item, {frequent}, {tracked})").alias("top"))
+        counts = top.select(F.explode("top").alias("t")).select("t.item", F.col("t.count").alias("est_count"))
+    return counts.where(F.col("est_count") > n // divisor)
+
+
+def approx_frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products held by more than N/100 closed receipts, by a sketch of bounded memory over all of them."""
+    return approx_item_counts(_sampled_baskets(spark, tables_dir, 1.0), 100)
 
 
 def approx_distinct_members_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:

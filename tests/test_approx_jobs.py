@@ -1,6 +1,9 @@
 """Approximate jobs checked against exact counts within their stated bounds."""
 
+import os
+
 from basketminer.plans import approx as A
+from tests.conftest import data_root
 from tests.helpers import sql_rows
 
 
@@ -59,3 +62,23 @@ def test_sample_filter_is_deterministic(spark):
     b = df.where(A.sample_filter("receipt_id", 0.1)).count()
     assert a == b
     assert 1500 < a < 2500
+
+
+def test_all_frequent_items_of_wide_baskets_are_reported(spark):
+    # Invented baskets that share more items than a sketch reports by default.
+    items = [f"i{k}" for k in range(6000)]
+    baskets = spark.createDataFrame([(items,)] * 3 + [(["rare"],), ([],)], "items array<string>")
+    for most_tracked in (A.MOST_TRACKED, 100):
+        found = {r.item: r.est_count for r in A.approx_item_counts(baskets, 4, most_tracked=most_tracked).collect()}
+        assert found == dict.fromkeys(items, 3)
+    assert A.approx_item_counts(baskets.limit(0), 4).count() == 0
+
+
+def test_sampled_pairs_below_full_rate(spark):
+    tables, tolerance = os.path.join(data_root(), "sf0.1"), 0.5
+    m = _n_closed(tables) // 100
+    assert A.rate_for_absolute_error((1 - tolerance) * m, tolerance * (1 - tolerance) * m) < 0.8
+    true = {tuple(k): c for k, c in sql_rows(tables, A.TRUE_PAIR_COUNTS_SQL)[1]}
+    got = {tuple(r.itemset): r.est_count for r in A.sampled_frequent_pairs(spark, tables, tolerance).collect()}
+    assert all(pair in got for pair, c in true.items() if c > (1 + tolerance) * m)
+    assert all(true[pair] > (1 - tolerance) * m and abs(est - true[pair]) <= tolerance * true[pair] for pair, est in got.items())
