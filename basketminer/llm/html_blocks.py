@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 _MARKUP = re.compile(
@@ -41,14 +42,25 @@ ARTICLE_TAGS = frozenset("article main".split())
 # All other elements end an open head, whose end tag is optional.
 HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes".split())
 
-# How surely a part of a page is boilerplate. WRAPPED parts are in a form, or in an article inside a MARKED element: they
-# are text if the page has less text elsewhere. MARKED ones have a word of the above; an article inside may still be text.
-TEXT, WRAPPED, MARKED, ASIDE = range(4)
+# Words that say what kind of element it is, beside one of the above; with any other word, as in social-history, the name
+# is only a HINT.
+ELEMENT_WORDS = frozenset(
+    "area bar block body bottom box btn button buttons container content first footer form group header icon icons inner item "
+    "items last left link links list main module nav outer page panel post posts right section site story stories sub text "
+    "title top unit view wrap wrapper".split())
+
+# Inside an article these may as well be its subject, so there they are only a HINT.
+SUBJECT_WORDS = frozenset("legal social tags".split())
+
+# How surely a part of a page is boilerplate. A HINT leaves it to the block's and its neighbours' words. A part in a FORM, or
+# WRAPPED in an article inside a MARKED element, is text if the page has less text elsewhere. MARKED ones have a word of the
+# above; an article inside may still be text.
+TEXT, HINT, FORM, WRAPPED, MARKED, ASIDE = range(6)
 
 
 @dataclass
 class Block:
-    """Text of a block; its words, those inside links, and whether it is in an article, an aside or a heading."""
+    """Text of a block; its words, those inside links, and whether it is in an article, an aside, a heading or under a hint."""
 
     text: str
     words: int
@@ -56,11 +68,12 @@ class Block:
     article: bool
     aside: bool
     heading: bool
+    hint: bool
 
 
 def _own_level(tag: str, attributes: str, in_article: bool) -> int:
     if tag == "form" and not in_article:
-        level = WRAPPED
+        level = FORM
     elif tag in ASIDE_TAGS or tag == "header" and not in_article:
         return ASIDE
     else:
@@ -69,17 +82,21 @@ def _own_level(tag: str, attributes: str, in_article: bool) -> int:
         return level
     if _HIDDEN.search(attributes):
         return ASIDE
-    names = {w.lower() for m in _NAMES.findall(attributes) for name in "".join(m).split() if not _STATE.fullmatch(name)
-             for w in _PART.findall(name)}
-    if names & OTHER_TEXT_WORDS:
-        return ASIDE
-    return MARKED if names & ASIDE_WORDS or not in_article and names & HEADER_WORDS else level
+    marks = ASIDE_WORDS if in_article else ASIDE_WORDS | HEADER_WORDS
+    for name in (name for m in _NAMES.findall(attributes) for name in "".join(m).split() if not _STATE.fullmatch(name)):
+        words = {w.lower() for w in _PART.findall(name)}
+        if words & OTHER_TEXT_WORDS:
+            return ASIDE
+        if words & marks:
+            sure = not in_article or words <= marks | ELEMENT_WORDS and not words & SUBJECT_WORDS
+            level = max(level, MARKED if sure else HINT)
+    return level
 
 
 def _level(tag: str, attributes: str, in_article: bool, around: int) -> int:
     """The level of an element inside one of level ``around``."""
-    if tag in ARTICLE_TAGS and around in (WRAPPED, MARKED):
-        return TEXT if tag == "main" else WRAPPED
+    if tag in ARTICLE_TAGS and around in (FORM, WRAPPED, MARKED):
+        return TEXT if tag == "main" or around == FORM else WRAPPED
     return max(around, _own_level(tag, attributes, in_article))
 
 
@@ -89,55 +106,64 @@ def page_blocks(page: str) -> list[Block]:
     pieces: list[tuple[str, bool]] = []  # text, inside a link
     levels: list[int] = []  # of the blocks
     stack: list[tuple[str, bool, int, bool]] = []  # tag, in an article, level, in a heading
-    links, done = 0, 0
+    open_tags: Counter[str] = Counter()
+    link_depth, done = -1, 0  # how deep the open link is; -1 without one
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(t for t, _ in pieces)).split())
         if text:
             _, article, level, heading = stack[-1] if stack else ("", False, TEXT, False)
             linked = sum(len(t.split()) for t, link in pieces if link)
-            blocks.append(Block(text, len(text.split()), linked, article, level >= MARKED, heading))
+            blocks.append(Block(text, len(text.split()), linked, article, level >= MARKED, heading, level == HINT))
             levels.append(level)
         pieces.clear()
 
+    def pop(n: int) -> None:
+        """Closes the innermost elements; a link without an end tag ends with the element that it is in."""
+        nonlocal link_depth
+        open_tags.subtract(tag for tag, *_ in stack[-n:])
+        del stack[-n:]
+        if link_depth > len(stack):
+            link_depth = -1
+
     for m in _MARKUP.finditer(page):
         if m.start() > done:
-            pieces.append((page[done : m.start()], links > 0))
+            pieces.append((page[done : m.start()], link_depth >= 0))
         done = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
         if not m["close"] and tag not in HEAD_TAGS and stack and stack[-1][0] == "head":
             end_block()
-            stack.pop()
+            pop(1)
         if tag == "a":
-            links = 0 if m["close"] else 1
+            link_depth = -1 if m["close"] else len(stack)
         if tag == "br":
             pieces.append((" ", False))
         if tag in VOID and tag in INLINE:
             continue
         if tag not in INLINE:
             end_block()
-            links = 0
         if tag in VOID:
             continue
         if m["close"]:
-            open_at = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if open_at is not None:
-                del stack[open_at:]
+            if open_tags[tag]:
+                pop(next(k for k in range(1, len(stack) + 1) if stack[-k][0] == tag))
         elif tag not in INLINE:
             if stack and stack[-1][0] == "p":  # a block element ends an open paragraph
-                stack.pop()
+                pop(1)
             if stack and stack[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                stack.pop()
+                pop(1)
             _, article, level, heading = stack[-1] if stack else ("", False, TEXT, False)
+            open_tags[tag] += 1
             stack.append((tag, article or tag in ARTICLE_TAGS, _level(tag, m["attributes"], article, level),
                           heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
     if done < len(page):
-        pieces.append((page[done:], links > 0))
+        pieces.append((page[done:], link_depth >= 0))
     end_block()
-    unlinked = [sum(b.words - b.link_words for b, own in zip(blocks, levels) if own == level) for level in (TEXT, WRAPPED)]
-    if unlinked[WRAPPED] <= unlinked[TEXT]:
-        for block, level in zip(blocks, levels):
-            block.aside |= level == WRAPPED
+    unlinked = Counter()
+    for block, level in zip(blocks, levels):
+        unlinked[level] += block.words - block.link_words
+    for block, level in zip(blocks, levels):
+        block.aside |= level in (FORM, WRAPPED) and unlinked[level] <= unlinked[TEXT] + unlinked[HINT]
     return blocks

@@ -23,21 +23,33 @@ from basketminer.sources.tables import read_table
 # Bounds of the sample for one language: texts drawn by the hash of their id, and bytes of its dictionary.
 SAMPLE_TEXTS = 150
 DICTIONARY_BYTES = 256 << 10
+# Characters that one text gives to its language's dictionary, from its middle; predictions read whole texts.
+EXCERPT_CHARS = 8 << 10
 ACCEPT_FROM = 0.9
 
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters, and a few signs such as fractions that count as word characters, too.
+_WORD = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(m.group().isalpha() for m in _WORD.finditer(text))
 
 
 def fit_dictionaries(docs: DataFrame, texts: int = SAMPLE_TEXTS, most_bytes: int = DICTIONARY_BYTES,
-                     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """A dictionary per language, from at most ``texts`` whole texts and ``most_bytes`` bytes."""
+                     excerpt: int = EXCERPT_CHARS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
+    """A dictionary per language, from at most ``texts`` texts of any length and ``most_bytes`` bytes.
+
+    Longer texts than ``excerpt`` characters give that many from their middle.
+    """
     known = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    known = known.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.octet_length(text_col).alias("_n"))
+    known = known.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.length(text_col).alias("_n"))
     order = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
-    drawn = known.where(F.col("_n") <= most_bytes // 8).withColumn("_k", F.row_number().over(order)).where(F.col("_k") <= texts)
+    drawn = known.withColumn("_k", F.row_number().over(order)).where(F.col("_k") <= texts)
     rows = (
         docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-        .join(F.broadcast(drawn), "_id").dropDuplicates(["_id"]).select("_lang", "_k", "_text").collect()
+        .join(F.broadcast(drawn), "_id").withColumn("_from", F.greatest((F.col("_n") - excerpt) / 2, F.lit(0)).cast("int") + 1)
+        .select("_id", "_lang", "_k", F.substring("_text", F.col("_from"), F.lit(excerpt)).alias("_text"))
+        .dropDuplicates(["_id"]).collect()
     )
     found: dict[str, bytes] = {}
     for row in sorted(rows, key=lambda r: (r["_lang"], r["_k"])):
@@ -66,7 +78,7 @@ def predict_language(docs: DataFrame, dictionaries: dict[str, bytes], kept: list
             named, scores = [], []
             for value in batch.column(len(kept)):
                 text = value.as_py()
-                if not text or not langs or not _LETTER.search(text):
+                if not text or not langs or not has_letter(text):
                     named.append("und")
                     scores.append(0.0)
                     continue

@@ -35,16 +35,30 @@ LABELLED_PAGES = [
     """<body><div><a href=/a>Start</a> <a href=/b>Products</a> <a href=/c>Contact</a></div>
     <div><h1>§Repairing a gate</h1><p>§A gate that drags usually has a loose upper hinge, so tighten its screws before anything else.</p>
     <p>§If the post itself leans, dig out the soil on one side, set the post upright and pack gravel around it.</p>
+    <p>§See the <a href=/h>list of hinges</a>.</p>
     <p>§Then oil the latch and check that the gate swings freely over its whole path without touching the ground.</p></div>
-    <div><a href=/x>Ten sheds you can build</a></div><div><a href=/y>Which fence is right for you</a></div>
+    <div><a href=/x>Ten sheds you can build</a></div><div>Next: <a href=/y>Which fence is right for you</a></div>
+    <div>Most read: <a href=/z>How deep should a post go</a></div>
     <form><p>Send us your question and we will answer it</p><label>Name</label></form><p><a href=/t>Terms</a> <a href=/p>Privacy</a></p></body>""",
-    """<body><div class="menu"><a href=/1>One</a></div><div><p>§The museum opens a new hall for early maps on the first of May.</p>
+    """<body><div class="menu"><a href=/1>One</a></div><div><a href=/5>Visit</a></div><div><a href=/6>Our collection of maps</a></div>
+    <div><a href=/7>Friends of the museum and how to become one</a></div><div><a href=/8>Press</a></div><div><p>§The museum opens a new hall for early maps on the first of May.</p>
+    <p>§Book <a href=/b>a guided tour</a> early.</p>
     <p>§Entry is free for children, and guided tours in three languages leave from the main stairs every hour.</p></div>
-    <div><a href=/2>Next</a></div><div><a href=/3>All exhibitions</a> <a href=/4>Shop</a></div></body>""",
+    <div>More: <a href=/2>Maps of the north</a></div><div>See also <a href=/3>all exhibitions</a> <a href=/4>Shop</a></div></body>""",
     """<body><article><header><h1>§Night trains</h1></header><p>§Two new lines start.</p><blockquote>§We waited years for this.</blockquote>
     <p>§<a href=/plan>The full plan of both lines</a></p><p>§<a href=/m>A map</a></p>
-    <table><tr><td>§North line</td><td>§21:40</td></tr></table><div class="share"><a href=/s>Share</a></div>
+    <section id="social-history"><p>§Trains like these once carried half of the country to the sea every summer.</p><p>§Few remain.</p></section>
+    <p class="legal">§Dogs travel free if they stay on the floor of the carriage.</p><div class="tags-list"><a href=/1>Trains</a> <a href=/2>Night</a></div>
+    <ul class="social"><li><a href=/f>Post this</a></li><li><a href=/g>Mail it</a></li></ul><table><tr><td>§North line</td><td>§21:40</td></tr></table><div class="share"><a href=/s>Share</a></div>
     <div class="newsletter">Get our best stories in your inbox every week</div></article><div class="related"><p>Read also</p></div></body>""",
+    """<body><div><a href=/>Home</a></div><div><a href=/w>Weather for the whole coast</a></div>
+    <p>§High water comes an hour later than usual tonight, and the lower road will stay closed until the morning.</p>
+    <p>§The <a href=/f>ferry to the islands</a> runs.</p><p>§Drivers should take the bridge, where one lane is open in each direction for now.</p>
+    <div><a href=/o>Older reports</a></div></body>""",
+    """<body><nav><a href=/>Home</a></nav><main><h1>§Books on bees</h1><p>§These are the books that our members lend most often.</p>
+    <ul><li>§<a href=/1>The quiet hive</a></li><li>§<a href=/2>A year among wild bees and the people who follow them</a></li>
+    <li>§<a href=/3>Honey</a></li><li>§<a href=/4>Wax and how to work it</a></li></ul><p>§<a href=/5>The whole list</a></p>
+    <ul class="social-links"><li><a href=/6>Send to a friend</a></li><li><a href=/7>Print</a></li></ul></main></body>""",
 ]
 
 
@@ -52,7 +66,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """A row per block: words and link density of the block, the one before and the one after, then its place."""
     size = np.array([[b.words, b.link_words / b.words] for b in blocks], float).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), size, np.zeros((1, 2))])
-    place = np.array([[b.article, b.aside, b.heading] for b in blocks], float).reshape(-1, 3)
+    place = np.array([[b.article, b.aside, b.heading, b.hint] for b in blocks], float).reshape(-1, 4)
     return np.hstack([size, around[:-2], around[2:], place])
 
 

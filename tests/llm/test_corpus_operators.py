@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -173,3 +174,38 @@ def test_empty_tables(spark, docs):
     assert jaccard_join.near_duplicates(none).count() == 0
     assert packing.pack_documents(none, ["doc_id"]).count() == 0
     assert line_dedup.repeated_lines(none).count() == 0
+
+
+# Invented sentence, and pages that show what decides about the blocks around it.
+FERRY = "The ferry keeps its summer times until the end of the month, the harbour office said on Monday."
+
+
+@pytest.mark.parametrize("page,found", [
+    ("<div><h1>Gate</h1><p>{0}</p><p>See the <a href=/h>list of hinges</a>.</p><p>{0}</p></div>", ["Gate", FERRY, "See the list of hinges.", FERRY]),
+    ("<div><a href=/>All the news of the coast</a></div><p>{0}</p><p>{0}</p>", [FERRY, FERRY]),
+    ("<div><h1>Gate</h1><p>{0}</p><p>{0}</p></div><div><a href=/s>Ten sheds that you can build</a></div>", ["Gate", FERRY, FERRY]),
+    ("<form><article><p>{0}</p></article></form><div><p>{0} {0}</p></div>", [FERRY, f"{FERRY} {FERRY}"]),
+    ("<article><p>{0}</p></article><a href=/x><div>Ten sheds</div></a><a href=/y><div>Big gates</div></a>", [FERRY]),
+    ("<article><section id='social-history'><p>{0}</p></section><p class=legal>{0}</p><div class='tags-list'><p>{0}</p></div></article>", [FERRY] * 3),
+    ("<article><p>{0}</p><p><a href=/m>A map</a></p><div class=tags><a href=/1>Ducks</a> <a href=/2>Ponds</a></div></article>", [FERRY, "A map"]),
+    ("<article><p>{0}</p><li><a href=/1>Open link<li>{0}</article>", [FERRY, "Open link", FERRY]),
+])
+def test_words_and_neighbours_decide(page, found):
+    assert main_text.main_text("<body>" + page.format(FERRY) + "</body>", main_text.fit_block_tree()).split("\n") == found
+
+
+def test_badly_nested_pages_take_no_longer_than_others():
+    page = "<div>" * 50_000 + f"<p>{FERRY}" + "</section></p>" * 50_000
+    start = time.monotonic()
+    assert main_text.main_text(page, main_text.fit_block_tree()) == FERRY
+    assert time.monotonic() - start < 20
+
+
+def test_languages_with_long_texts_only_are_learned(spark):
+    # Invented texts: all French ones are longer than what a text gives to a dictionary.
+    french, english = "Le bateau part demain matin vers les îles du nord. ", "The boat leaves for the northern islands tomorrow. "
+    rows = [(k, english * 3, "en") for k in range(20)] + [(k, french * 2000, "fr") for k in range(20, 40)] + [(40, None, "en"), (41, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = spark.createDataFrame([(0, french), (1, english), (2, "½ ²"), (3, ""), (4, None)], "doc_id long, text string")
+    found = by_id(language.predict_language(texts, language.fit_dictionaries(docs), ["doc_id"]))
+    assert [found[k].lang_pred for k in range(5)] == ["fr", "en", "und", "und", "und"]
