@@ -81,15 +81,20 @@ def repeated_shingles(docs: DataFrame, parts: int, common: tuple[np.ndarray, np.
     common one. Shingles travel in blocks of a few bytes each: a part of the
     shingle space gets, from each slice of texts, its shingles set by set.
     Common shingles need no counting, so they stay with the set and never meet.
+    A task sends each set once, however many copies of its text it reads.
     """
     usual, counts = common
     spread = np.uint64(parts)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(0, np.int64)
         for batch in batches:
             for _, _, texts in text_slices(batch.column(0)):
                 values, bounds = shingles(words(texts, SPACED), size)
                 ids, first = np.unique(set_ids(values, bounds), return_index=True)
+                new = ~np.isin(ids, sent)
+                ids, first = ids[new], first[new]
+                sent = np.union1d(sent, ids)
                 n = np.diff(bounds)[first]
                 owner = np.repeat(np.arange(len(first)), n)
                 at = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(bounds[first], n)
