@@ -40,11 +40,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: that with the largest id."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
+    rows = exact_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).agg(
+        F.bool_or("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    # Only rows with a copy are named, so that the texts need not be moved to meet them. Repeated rows are rare.
+    others = materialize(rows.where("NOT _kept OR _rows > 1"))
     keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("_own"),
                         F.sha2(lower_ascii(docs["text"]), 256).alias("_own_sha"))
-    found = keyed.join(kept, F.col("_own").eqNullSafe(F.col("_id")) & (F.col("_own_sha") == F.col("_sha")), "left_semi")
-    return found.dropDuplicates(["_own", "_own_sha"]).select("row.*")
+    same = F.col("_own").eqNullSafe(F.col("_id")) & (F.col("_own_sha") == F.col("_sha"))
+    once = keyed.join(others, same, "left_anti")
+    repeated = keyed.join(others.where("_kept"), same, "left_semi").dropDuplicates(["_own", "_own_sha"])
+    return once.union(repeated).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
