@@ -80,7 +80,7 @@ def rule_confidence(splits: DataFrame, itemsets: DataFrame | Sized, must_exist:
     )
 
 
-def rule_lift(rules: DataFrame, itemsets: DataFrame | Sized, n_baskets: int | DataFrame,
+def rule_lift(rules: DataFrame, itemsets: DataFrame | Sized, n_baskets: int | DataFrame | Sized,
               must_exist: bool = True, segment_cols: Sequence[str] = ()) -> DataFrame:
     """Adds ``consequent_count`` and ``lift`` = n(S) N / (n(X) n(Y)).
 
@@ -92,8 +92,7 @@ def rule_lift(rules: DataFrame, itemsets: DataFrame | Sized, n_baskets: int | Da
     if isinstance(n_baskets, int):
         n = F.lit(int(n_baskets))
     else:
-        # One row per segment.
-        joined = joined.join(F.broadcast(n_baskets.select(*seg, F.col("n_baskets").alias("_n"))), seg)
+        joined = joined.join(join_side(n_baskets).select(*seg, F.col("n_baskets").alias("_n")), seg)
         n = F.col("_n")
     lift = (F.col("support_count").cast("double") * n) / (
         F.col("antecedent_count").cast("double") * F.col("consequent_count"))
@@ -148,7 +147,7 @@ def filter_min_confidence(rules: DataFrame, min_confidence: float | str | Fracti
 
 
 def association_rules(itemsets: DataFrame | Sized, min_confidence: float | str | Fraction | None = 0.25,
-                      sizes: Iterable[int] | None = (3,), n_baskets: int | DataFrame | None = None,
+                      sizes: Iterable[int] | None = (3,), n_baskets: int | DataFrame | Sized | None = None,
                       must_exist: bool = True, segment_cols: Sequence[str] = (),
                       single_consequent: bool = False) -> DataFrame:
     """Strong rules from a support table.

@@ -58,7 +58,7 @@ def frequent_itemsets_by_store(spark: SparkSession, tables_dir: str) -> DataFram
     """Itemsets of 1-3 products per store, above max(10, N_s / 50) of the store's closed receipts."""
     baskets = closed_receipt_baskets(spark, tables_dir, ["receipt_id", "store_id"])
     itemsets, thresholds = mine_segments(baskets, "store_id", 50, 10, 3)
-    return itemsets.df.join(F.broadcast(thresholds.df.select("store_id", "n_baskets")), "store_id").select(
+    return itemsets.df.join(thresholds.for_join().select("store_id", "n_baskets"), "store_id").select(
         "store_id", "itemset", "k", "support_count", "n_baskets")
 
 
@@ -67,7 +67,7 @@ def frequent_itemsets_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     baskets = closed_receipt_baskets(spark, tables_dir, ["receipt_id", "opened_at"]).withColumn(
         "month", F.trunc(F.to_date("opened_at"), "month"))
     itemsets, thresholds = mine_segments(baskets, "month", 100, 10, 4)
-    return itemsets.df.join(F.broadcast(thresholds.df.select("month", "n_baskets")), "month").select(
+    return itemsets.df.join(thresholds.for_join().select("month", "n_baskets"), "month").select(
         "month", "itemset", "k", "support_count", "n_baskets")
 
 
@@ -76,7 +76,7 @@ def rules_by_store_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     stores = read_table(spark, tables_dir, "stores").select("store_id", "format")
     baskets = closed_receipt_baskets(spark, tables_dir, ["receipt_id", "store_id"]).join(stores, "store_id")
     itemsets, thresholds = mine_segments(baskets, "format", 100, 10, 3)
-    rules = association_rules(itemsets, 0.25, sizes=(2, 3), n_baskets=thresholds.df,
+    rules = association_rules(itemsets, 0.25, sizes=(2, 3), n_baskets=thresholds,
                               segment_cols=["format"])
     return rules.select("format", "antecedent", "consequent", "support_count", "confidence", "lift")
 
@@ -90,7 +90,7 @@ def rules_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     baskets = closed_receipt_baskets(spark, tables_dir, ["receipt_id", "channel"])
     itemsets, thresholds = mine_segments(baskets, "channel", 100, 10, 3)
-    rules = association_rules(itemsets, 0.25, sizes=(2, 3), n_baskets=thresholds.df,
+    rules = association_rules(itemsets, 0.25, sizes=(2, 3), n_baskets=thresholds,
                               segment_cols=["channel"])
     return rules.select("channel", "antecedent", "consequent", "support_count", "confidence", "lift")
 
