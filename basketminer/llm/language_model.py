@@ -7,7 +7,9 @@ learned vectors plus a bias. Noise-contrastive estimation fits them in numpy, on
 the counts of all neighbouring classes in the training documents, so every
 training document counts and the driver only holds a table of fixed size. One
 matrix product then gives the normalised log-probabilities of all classes. Within
-its class a rare word has its share of the class's counts in the corpus.
+its class a rare word has its share of the class's counts in the corpus. The most
+common of these words are counted in each task and their counts sent to all tasks;
+only for the others do the texts that hold them have to meet.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ ENDING_CLASSES = 123
 CLASSES = FREQUENT_WORDS + ENDING_CLASSES + 1
 END = CLASSES - 1
 SMOOTHING = 0.1
+# Words beyond the frequent ones whose counts every task holds, 16 bytes each.
+COUNTED_WORDS = 200_000
 # Rare word occurrences whose documents are gathered in one task.
 PART_WORDS = 1_500_000
 # Texts whose sums are added up in one task.
@@ -69,8 +73,16 @@ def class_pairs(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return context * CLASSES + classes, text
 
 
-def frequent_words(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Sorted hashes of the most frequent words, counted wherever they are not rare in a slice of texts."""
+def find_words(table: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words' places in a sorted table of hashes, and whether they are in it."""
+    if not len(table):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    place = np.minimum(np.searchsorted(table, words), len(table) - 1)
+    return place, table[place] == words
+
+
+def common_words(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent words and of the next most common ones, by counts wherever they are not rare in a slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,27 +92,42 @@ def frequent_words(docs: DataFrame, text_col: str) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
 
     counted = map_batches(docs.select(text_col), run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word").toArrow()
-    return np.sort(top["word"].to_numpy().view(np.uint64))
+    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS + COUNTED_WORDS).select("word").toArrow()
+    found = top["word"].to_numpy().view(np.uint64)
+    return np.sort(found[:FREQUENT_WORDS]), np.sort(found[FREQUENT_WORDS:])
 
 
-def count_pairs(docs: DataFrame, frequent: np.ndarray, text_col: str) -> np.ndarray:
-    """How often each class follows each other one in all documents, as a matrix of fixed size."""
+def count_pairs(docs: DataFrame, frequent: np.ndarray, counted: np.ndarray, text_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each class follows each other one in all documents, as a matrix, and the count and class of each counted word."""
+    endings = 128
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
+        total, own = np.zeros(CLASSES * CLASSES, np.int64), np.zeros(len(counted), np.int64)
+        ending = np.zeros(len(counted), np.int64)
         for batch in batches:
             for _, _, texts in text_slices(batch.column(0)):
-                total += np.bincount(class_pairs(read_tokens(texts, frequent))[0], minlength=len(total))
+                tokens = read_tokens(texts, frequent)
+                total += np.bincount(class_pairs(tokens)[0], minlength=len(total))
+                place, found = find_words(counted, tokens.words.hash)
+                own += np.bincount(place[found], minlength=len(own))
+                ending[place[found]] = tokens.classes[found] - FREQUENT_WORDS
+        words = np.flatnonzero(own)
+        for a in range(0, len(words), 100_000):
+            part = words[a : a + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(len(total) + part * endings + ending[part]), pa.array(own[part])], ["pair", "n"])
         seen = np.flatnonzero(total)
         for a in range(0, len(seen), 100_000):
             part = seen[a : a + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["pair", "n"])
 
     table = map_batches(docs.select(text_col), run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(CLASSES * CLASSES)
-    out[table["pair"].to_numpy()] = table["n"].to_numpy()
-    return out.reshape(CLASSES, CLASSES)
+    pair, n = table["pair"].to_numpy(), table["n"].to_numpy()
+    out, counts, classes = np.zeros(CLASSES * CLASSES), np.zeros(len(counted)), np.zeros(len(counted), np.int64)
+    is_word = pair >= len(out)
+    out[pair[~is_word]] = n[~is_word]
+    word = pair[is_word] - len(out)
+    counts[word // endings], classes[word // endings] = n[is_word], word % endings
+    return out.reshape(CLASSES, CLASSES), counts, classes
 
 
 def fit_log_bilinear(pairs: np.ndarray, size: int = 24, noise: int = 10, steps: int = 150, rate: float = 0.1) -> np.ndarray:
@@ -133,8 +160,8 @@ def fit_log_bilinear(pairs: np.ndarray, size: int = 24, noise: int = 10, steps:
     return (scores - top - np.log(np.exp(scores - top).sum(1, keepdims=True))) / np.log(10)
 
 
-def rare_word_sums(docs: DataFrame, frequent: np.ndarray, parts: int, groups: int, text_col: str, train_col: str) -> DataFrame:
-    """What the corpus's counts of rare words say of each text.
+def rare_word_sums(docs: DataFrame, frequent: np.ndarray, counted: np.ndarray, parts: int, groups: int, text_col: str, train_col: str) -> DataFrame:
+    """What the corpus's counts of rare words, other than the ``counted`` ones, say of each text.
 
     Rows with a ``group`` hold arrays for some of its texts: ``keys`` (text
     hashes) and sums over some of their rare tokens, ``log_sums`` of
@@ -154,7 +181,7 @@ def rare_word_sums(docs: DataFrame, frequent: np.ndarray, parts: int, groups: in
                 text = tokens.words.texts()
                 row = np.full(len(texts), -1)
                 row[at] = np.arange(len(keys))
-                rare = (tokens.classes >= FREQUENT_WORDS) & (row[text] >= 0)
+                rare = (tokens.classes >= FREQUENT_WORDS) & (row[text] >= 0) & ~find_words(counted, tokens.words.hash)[1]
                 # The word's class takes the place of the hash's lowest bits.
                 word = (tokens.words.hash[rare] & ~np.uint64(127)) | (tokens.classes[rare] - FREQUENT_WORDS).astype(np.uint64)
                 owner = row[text[rare]]
@@ -223,17 +250,17 @@ def score_documents(docs: DataFrame, kept: list[str], train_col: str, text_col:
     equal scores, in repeated rows too.
     """
     learned = docs.where(train_col)
-    frequent = frequent_words(learned, text_col)
-    pairs = count_pairs(learned, frequent, text_col)
+    frequent, counted = common_words(learned, text_col)
+    pairs, word_counts, word_classes = count_pairs(learned, frequent, counted, text_col)
     table = fit_log_bilinear(pairs)
     counts = pairs.sum(0)
     total = counts.sum()
-    rare = counts[FREQUENT_WORDS:END].sum()
+    rare = counts[FREQUENT_WORDS:END].sum() - word_counts.sum()
     parts, groups = (int(max(1, -(-n // most))) for n, most in ((rare, PART_WORDS), (counts[END], GROUP_TEXTS)))
-    sums = materialize(rare_word_sums(docs, frequent, parts, groups, text_col, train_col))
-    kinds = np.zeros(ENDING_CLASSES)
+    sums = materialize(rare_word_sums(docs, frequent, counted, parts, groups, text_col, train_col))
+    kinds = np.bincount(word_classes[word_counts > 0], minlength=ENDING_CLASSES).astype(float)
     for row in sums.where("class IS NOT NULL").groupBy("class").agg(F.sum("distinct").alias("n")).collect():
-        kinds[row["class"]] = row["n"]
+        kinds[row["class"]] += row["n"]
 
     own = np.append(counts[:FREQUENT_WORDS], counts[END])  # classes of a single token
     base_rest = np.log10(total + SMOOTHING * (kinds.sum() + (own > 0).sum() + 1))
@@ -242,6 +269,7 @@ def score_documents(docs: DataFrame, kept: list[str], train_col: str, text_col:
     base_part[single], known_part[single] = np.log10(own + SMOOTHING), own > 0
     score_part[FREQUENT_WORDS:END] = -np.log10(counts[FREQUENT_WORDS:END] + SMOOTHING * (kinds + 1))
     flat = (table + score_part).ravel()
+    word_logs = np.log10(word_counts + SMOOTHING)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,9 +278,13 @@ def score_documents(docs: DataFrame, kept: list[str], train_col: str, text_col:
                 pair, text = class_pairs(tokens)
                 n, of = len(texts), pair % CLASSES
                 size = np.bincount(text, minlength=n)
-                columns = [pa.array(size), pa.array(np.bincount(text, known_part[of], n).astype(np.int64)),
-                           pa.array(np.bincount(text, base_part[of], n) - size * base_rest),
-                           pa.array(np.bincount(text, flat[pair], n)), pa.array(tokens.text_hash)]
+                place, found = find_words(counted, tokens.words.hash)
+                place, owner = place[found], tokens.words.texts()[found]
+                log = np.bincount(owner, word_logs[place], n)
+                known = np.bincount(text, known_part[of], n) + np.bincount(owner, word_counts[place] > 0, n)
+                columns = [pa.array(size), pa.array(known.astype(np.int64)),
+                           pa.array(np.bincount(text, base_part[of], n) - size * base_rest + log),
+                           pa.array(np.bincount(text, flat[pair], n) + log), pa.array(tokens.text_hash)]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(k).slice(first, last - first) for k in range(len(kept))), *columns], schema.names)
 

@@ -67,8 +67,10 @@ def test_contamination(spark, tables):
         assert (found[k].n_words, found[k].n_hit, found[k].n_items, found[k].items_sha256) == (len(own), len(hit), len(by), digest)
 
 
-def test_language_model_counts(spark, tables):
+@pytest.mark.parametrize("counted", [200_000, 2, 0])
+def test_language_model_counts(spark, tables, monkeypatch, counted):
     folder, texts, _ = tables
+    monkeypatch.setattr(language_model, "COUNTED_WORDS", counted)
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for t in texts]
     counts = Counter(w for k, own in enumerate(tokens) if zlib.crc32(str(k).encode()) % 10 for w in own)
     total, kinds = sum(counts.values()), len(counts)
