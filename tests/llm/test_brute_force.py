@@ -17,7 +17,7 @@ VOCABULARY = ["sea", "Sea", "calm", "wind.", "x1", "ñu", "boat", "a", "-", "ebb
 
 
 def invented_texts(seed):
-    """Few words, so that lines, windows and words repeat; nulls, empty texts and copies, too."""
+    """Few words, so that lines, windows and words repeat; nulls, empty texts, copies and texts of rare words, too."""
     draw = random.Random(seed)
     line = lambda: " ".join(draw.choice(VOCABULARY) for _ in range(draw.choice([0, 1, 2, 7, 8, 9, 14])))
     lines = [line() for _ in range(25)]
@@ -29,7 +29,8 @@ def invented_texts(seed):
 
     texts = ["\n".join(draw.choice([draw.choice(lines), changed(draw.choice(lines)), line()]) for _ in range(draw.randrange(1, 6)))
              for _ in range(60)]
-    return [*texts, None, "", " \n ", texts[0], texts[1].upper(), "wind " * 5000]
+    rare = [" ".join(f"r{draw.randrange(2500)}" for _ in range(2000)) for _ in range(2)]
+    return [*texts, None, "", " \n ", texts[0], texts[1].upper(), "wind " * 5000, *rare]
 
 
 @pytest.fixture(scope="module")
