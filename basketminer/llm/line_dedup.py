@@ -22,7 +22,8 @@ from basketminer.llm.text_rows import map_batches, wider_schema
 from basketminer.runtime import materialize
 from basketminer.sources.tables import read_table
 
-# Shorter lines must be equal: one word in a few is a large part of them.
+# Shorter lines must be equal, unless the caller says otherwise: one word in a few is a large part of them, as in
+# "Chapter 1" and "Chapter 2", and all lines of a single word are one edit apart.
 MIN_EDIT_WORDS = 8
 _LINE_FEED = 10
 
@@ -34,7 +35,7 @@ def _lines(texts: Texts) -> tuple[Texts, np.ndarray]:
     return Texts(texts.data, offsets), np.searchsorted(texts.offsets, offsets[:-1], "right") - 1
 
 
-def line_table(docs: DataFrame) -> DataFrame:
+def line_table(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> DataFrame:
     """doc_id, line_no, line (hash of its words) and halves (none for short lines) for every line with words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +50,7 @@ def line_table(docs: DataFrame) -> DataFrame:
                 halves = [range_hashes(found.hash, *ends) + np.uint64(k % 2)
                           for k, ends in enumerate(e for m in (n // 2, np.maximum(n - 1, 0) // 2) for e in ((a, a + m), (b - m, b)))]
                 keep = np.flatnonzero(n)
-                long = n[keep] >= MIN_EDIT_WORDS - 1
+                long = n[keep] >= min_edit_words - 1
                 table = np.stack(halves, 1)[keep][long].view(np.int64)
                 sizes = np.append(0, np.cumsum(np.where(long, 4, 0))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -61,7 +62,7 @@ def line_table(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), run, schema)
 
 
-def line_variants(docs: DataFrame) -> DataFrame:
+def line_variants(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> DataFrame:
     """For the lines named in each row's ``lines``: a row for each word left out, at ``place``, and one for the whole (-1)."""
 
     schema = wider_schema(docs, ["doc_id"], "line_no long, line long, key long, place long, text string")
@@ -76,7 +77,7 @@ def line_variants(docs: DataFrame) -> DataFrame:
                     found = words(next(text_slices(pa.array([lines[number]])))[2], SPACED).hash
                     keys = without_each(found)
                     places = np.append(np.arange(len(found)), -1)
-                    if len(found) < MIN_EDIT_WORDS:
+                    if len(found) < min_edit_words:
                         keys, places = keys[-1:], places[-1:]
                     line = range_hashes(found, np.zeros(1, int), np.array([len(found)]))
                     parts.append((np.full(len(keys), number), np.repeat(line, len(keys)), keys, places,
@@ -113,19 +114,20 @@ def _verified(pairs: DataFrame) -> DataFrame:
     return map_batches(pairs, run, pairs.schema)
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   min_edit_words: int = MIN_EDIT_WORDS) -> DataFrame:
     """The lines to drop: doc_id, line_no, first_doc_id, first_line_no, edits.
 
     A line (numbered from 0 in its text) is dropped when an earlier one, by
     document id and line number, has the same words after lower-casing A-Z
-    (edits 0), or words one edit away if the longer line has eight words or more
-    (edits 1); ``first`` is the earliest such line. Lines without words always
+    (edits 0), or words one edit away if the longer line has ``min_edit_words`` or
+    more (edits 1); ``first`` is the earliest such line. Lines without words always
     stay, as do all lines of null and empty texts. Documents without an id come
     first; rows that repeat an id share their line numbers, so equal lines at the
     same place both stay. Other columns are not read.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    lines = materialize(line_table(docs))
+    lines = materialize(line_table(docs, min_edit_words))
     here = F.struct("doc_id", "line_no")
     firsts = materialize(lines.groupBy("line").agg(F.min(here).alias("first"), F.min("halves").alias("halves")))
 
@@ -135,7 +137,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     chosen = chosen.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_list("first.line_no").alias("lines"))
     texts = docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("_id"))).where(
         F.size(F.split("text", "\n", -1)) > F.array_max("lines"))
-    variants = materialize(line_variants(texts))
+    variants = materialize(line_variants(texts, min_edit_words))
 
     # Lines that differ in one place are equal without it: each meets the earliest of them, not one another.
     shorter = variants.where("place >= 0").select("key", "place", "line", here.alias("at"))

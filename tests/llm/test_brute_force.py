@@ -82,17 +82,19 @@ def test_language_model_counts(spark, tables, monkeypatch, counted):
         assert r.score < 0
 
 
-def test_repeated_lines(spark, tables):
+@pytest.mark.parametrize("least", [line_dedup.MIN_EDIT_WORDS, 3, 2])
+def test_repeated_lines(spark, tables, least):
     folder, texts, _ = tables
     lines = [(d, n, lower(line).split()) for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line.split()]
     expected = {}
     for k, (d, n, own) in enumerate(lines):
         for e, m, other in lines[:k]:
-            near = max(len(own), len(other)) >= line_dedup.MIN_EDIT_WORDS and line_dedup.one_edit_apart(own, other)
+            near = max(len(own), len(other)) >= least and line_dedup.one_edit_apart(own, other)
             if own == other or near:
                 expected[d, n] = (e, m, int(own != other))
                 break
-    found = {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no, r.edits) for r in line_dedup.document_lines(spark, folder).collect()}
+    found = {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no, r.edits) for r in line_dedup.repeated_lines(
+        spark.read.parquet(f"{folder}/documents.parquet"), min_edit_words=least).collect()}
     assert found == expected and len({edits for *_, edits in found.values()}) == 2
 
 
