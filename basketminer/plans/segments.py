@@ -29,6 +29,7 @@ from basketminer.plans.retail import (
 )
 from basketminer.plans.sqlgen import (
     frequent_itemsets_sql,
+    rules_sql,
     segmented_itemset_ctes,
     segmented_rule_ctes,
 )
@@ -150,6 +151,13 @@ def member_history_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_levels(levels).df
 
 
+def member_item_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules above 25 % over member histories: who buys these products at some time also buys those."""
+    levels, n = mine_counted(member_baskets(spark, tables_dir), 50, 3)
+    return association_rules(union_levels(levels), 0.25, sizes=(2, 3), n_baskets=n).select(
+        "antecedent", "consequent", "support_count", "antecedent_count", "consequent_count", "confidence", "lift")
+
+
 def is_action(action: str):
     """Matches an event action after trimming spaces and lower-casing, so ``Add `` counts as ``add``."""
     return F.lower(F.trim(F.col("action"))) == action
@@ -234,10 +242,16 @@ CATEGORY_ITEMSETS_SQL = frequent_itemsets_sql(
     "WHERE NOT l.voided AND r.status = 'closed' AND p.category IS NOT NULL",
     "SELECT count(*) AS n, count(*) // 20 AS m FROM receipts WHERE status = 'closed'", 4)
 
-MEMBER_HISTORY_ITEMSETS_SQL = frequent_itemsets_sql(
-    f"SELECT DISTINCT member_id AS basket, item FROM ({_CLOSED_LINES}) WHERE member_id IS NOT NULL",
-    "SELECT count(DISTINCT member_id) AS n, count(DISTINCT member_id) // 50 AS m FROM receipts "
-    "WHERE status = 'closed' AND member_id IS NOT NULL", 3)
+_MEMBER_ITEMS = f"SELECT DISTINCT member_id AS basket, item FROM ({_CLOSED_LINES}) WHERE member_id IS NOT NULL"
+_MEMBER_PARAMS = ("SELECT count(DISTINCT member_id) AS n, count(DISTINCT member_id) // 50 AS m FROM receipts "
+                  "WHERE status = 'closed' AND member_id IS NOT NULL")
+
+MEMBER_HISTORY_ITEMSETS_SQL = frequent_itemsets_sql(_MEMBER_ITEMS, _MEMBER_PARAMS, 3)
+
+MEMBER_ITEM_RULES_SQL = rules_sql(
+    _MEMBER_ITEMS, _MEMBER_PARAMS, 3,
+    "antecedent, consequent, support_count, antecedent_count, consequent_count, confidence, lift",
+    "4 * support_count > antecedent_count", sizes=(2, 3))
 
 SESSION_ADD_ITEMSETS_SQL = frequent_itemsets_sql(
     "SELECT DISTINCT e.session_id AS basket, replace(p.name, ' ', '') AS item FROM cart_events e "
