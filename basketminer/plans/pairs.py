@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.operators.association import associated_pairs
+from basketminer.operators.groups import item_groups
 from basketminer.operators.revenue import high_value_itemsets
 from basketminer.plans.retail import (
     CLOSED_RECEIPT_ITEMS_SQL,
@@ -38,6 +39,11 @@ def pairs_beyond_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return associated_pairs(closed_receipt_baskets(spark, tables_dir))
 
 
+def shopping_missions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of products bought for one purpose, such as a breakfast or a barbecue; a product can be in several."""
+    return item_groups(closed_receipt_baskets(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 HIGH_REVENUE_ITEMSETS_SQL = """
 WITH l AS (SELECT DISTINCT * FROM receipt_lines),
