@@ -13,39 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.functions.items import drop_trailing_cr, split_tokens, strip_token_spaces
-from basketminer.operators.combinations import basket_combinations
 from basketminer.runtime import keep
-from basketminer.streaming.sinks import changelog_writer, latest_rows, read_changelog, run_until_caught_up
+from basketminer.sources.attempts import read_version
+from basketminer.streaming.sinks import count_merger, itemset_increments, run_until_caught_up
 
+# Export files are small and many. They are taken together up to this size, as every micro-batch updates the whole count table.
+BYTES_PER_TRIGGER = 1 << 30
 
-def read_basket_file_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
+
+def read_basket_file_stream(spark: SparkSession, landing_glob: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Landing text files as a stream of lines (split on LF only, so a trailing CR stays on the line)."""
-    return (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.option("lineSep", "\n").option("maxBytesPerTrigger", bytes_per_trigger)
             .text(landing_glob).withColumnRenamed("value", "line"))
 
 
-def line_itemset_counts_stream(lines: DataFrame) -> DataFrame:
-    """Streaming counts of the empty itemset (lines), single items and item pairs."""
-    items = F.array_sort(F.array_distinct(strip_token_spaces(split_tokens(drop_trailing_cr(F.col("line"))))))
-    baskets = lines.select(items.alias("items"))
-    singles = baskets.select(F.explode("items").alias("item")).select(F.array("item").alias("itemset"))
-    marker = baskets.select(F.slice("items", 1, 0).alias("itemset"))
-    pairs = basket_combinations(baskets, 2)
-    return marker.unionByName(singles).unionByName(pairs).groupBy("itemset").agg(
-        F.count(F.lit(1)).alias("support_count"))
+def line_itemsets_stream(lines: DataFrame) -> DataFrame:
+    """(itemset, k): the empty itemset, the items and the item pairs of every line."""
+    items = F.array_distinct(strip_token_spaces(split_tokens(drop_trailing_cr(F.col("line")))))
+    return itemset_increments(lines.select(F.lit(True).alias("first"), F.slice(items, 1, 0).alias("old"), items.alias("new")))
 
 
 def stream_basket_file_itemsets(spark: SparkSession, landing_glob: str, out_dir: str, divisor: int = 100,
-                                trigger: dict | None = None, files_per_trigger: int = 1) -> DataFrame:
+                                trigger: dict | None = None, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Items and pairs held by more than N/``divisor`` lines of all files landed so far."""
-    table = f"{out_dir}/line_itemset_counts"
-    writer = (line_itemset_counts_stream(read_basket_file_stream(spark, landing_glob, files_per_trigger))
-              .writeStream.outputMode("update").foreachBatch(changelog_writer(table))
-              .option("checkpointLocation", f"{out_dir}/_checkpoint_line_itemsets"))
+    table = f"{out_dir}/file_itemset_counts"
+    writer = (line_itemsets_stream(read_basket_file_stream(spark, landing_glob, bytes_per_trigger))
+              .writeStream.outputMode("append").foreachBatch(count_merger(table, ["itemset", "k"], "support_count"))
+              .option("checkpointLocation", f"{out_dir}/_checkpoint_file_itemsets"))
     run_until_caught_up(writer, trigger)
-    counts = keep(latest_rows(read_changelog(spark, table, "itemset array<string>, support_count bigint"),
-                              ["itemset"]))
-    total = counts.where(F.size("itemset") == 0).select("support_count").first()
+    merged = read_version(spark, table)
+    counts = keep(merged[1] if merged else spark.createDataFrame([], "itemset array<string>, k int, support_count bigint"))
+    total = counts.where(F.col("k") == 0).select("support_count").first()
     n = int(total[0]) if total else 0
-    return counts.where((F.size("itemset") > 0) & (F.col("support_count") > F.lit(n // divisor))).select(
-        "itemset", F.size("itemset").cast("int").alias("k"), F.col("support_count").cast("long"))
+    return counts.where((F.col("k") > 0) & (F.col("support_count") > F.lit(n // divisor))).select(
+        "itemset", F.col("k").cast("int").alias("k"), F.col("support_count").cast("long").alias("support_count"))
