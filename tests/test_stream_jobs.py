@@ -24,6 +24,13 @@ def planned(df):
     return df._jdf.queryExecution().logical().toString()
 
 
+def test_events_are_emitted_once_without_python_per_event(spark, scratch):
+    land(spark, f"{scratch}/in")
+    found = cart_stream.stream_dedupe_cart_events(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted((r.event_id, r.received_ts.minute) for r in found.collect()) == [(1, 0), (2, 2), (3, 3), (4, 8), (5, 8), (6, 8)]
+    assert "Pandas" not in planned(cart_stream.dedupe_stream(cart_stream.read_cart_stream(spark, f"{scratch}/in")))
+
+
 def test_small_basket_files_share_a_micro_batch(spark, scratch):
     for k in range(4):
         spark.createDataFrame([("rye,tea,rye",), ("",)], "value string").coalesce(1).write.text(f"{scratch}/in/{k}")
