@@ -31,6 +31,14 @@ def test_events_are_emitted_once_without_python_per_event(spark, scratch):
     assert "Pandas" not in planned(cart_stream.dedupe_stream(cart_stream.read_cart_stream(spark, f"{scratch}/in")))
 
 
+def test_sessions_grow_over_micro_batches_without_python_per_session(spark, scratch):
+    land(spark, f"{scratch}/in")
+    found = cart_stream.stream_session_pair_counts(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted((r.itemset, r.support_count) for r in found.collect()) == [
+        ([10], 1), ([10, 20], 1), ([10, 30], 1), ([20], 1), ([20, 30], 1), ([30], 1)]
+    assert "Pandas" not in planned(cart_stream.session_itemset_increments(cart_stream.read_cart_stream(spark, f"{scratch}/in")))
+
+
 def test_small_basket_files_share_a_micro_batch(spark, scratch):
     for k in range(4):
         spark.createDataFrame([("rye,tea,rye",), ("",)], "value string").coalesce(1).write.text(f"{scratch}/in/{k}")
