@@ -45,3 +45,9 @@ def test_small_basket_files_share_a_micro_batch(spark, scratch):
     found = basket_files.stream_basket_file_itemsets(spark, f"{scratch}/in/*", f"{scratch}/out")
     assert sorted((r.itemset, r.support_count) for r in found.collect()) == [(["rye"], 4), (["rye", "tea"], 4), (["tea"], 4)]
     assert len(committed(spark, f"{scratch}/out/file_itemset_counts/_commits")) == 1
+
+
+def test_partitioned_log_has_one_file_per_value(spark, scratch):
+    rows = spark.range(400, numPartitions=8).select((F.col("id") % 5).alias("day"), "id")
+    changelog_writer(f"{scratch}/log", ["day"])(rows, 0)
+    assert len(spark.read.parquet(f"{scratch}/log/batch_id=0").inputFiles()) == 5
