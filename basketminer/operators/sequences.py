@@ -40,35 +40,55 @@ def first_after(wanted: DataFrame, visits: DataFrame) -> DataFrame:
         F.min("found").alias("at")).select("customer", F.array_append("sequence", F.col("item")).alias("sequence"), "at")
 
 
+def extensions(ends: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted (sequence, item) pairs that a customer may complete: ``item`` was bought after the sequence's end.
+
+    ``ends`` has customer, sequence, at and the customer's ``spans``: a map from
+    items to their first and last time. So no extension has to be shuffled to be checked.
+    """
+    return ends.join(wanted, "sequence").withColumn("span", F.col("spans")[F.col("item")]).where("span.last > at")
+
+
 def mine_sequences(visits: DataFrame, count_above: int, max_size: int = 4) -> dict[int, Sized]:
     """Frequent sequences by size, each as a table of ``sequence`` and ``support_count``.
 
     ``visits`` has customer, item and at; repeated rows count once and rows with a
     null are ignored. A sequence is frequent when more than ``count_above``
     customers support it; items may repeat in it.
+
+    Each customer's first and last time with every frequent item are kept in one
+    map. A level is counted beside that map, so only ends of frequent sequences
+    are shuffled, never their possible extensions.
     """
-    visits = visits.select("customer", "item", "at").dropna()
-    spans = materialize(visits.groupBy("customer", "item").agg(F.min("at").alias("at"), F.max("at").alias("last")))
+    visits = materialize(visits.select("customer", "item", "at").dropna())
+    spans = materialize(visits.groupBy("customer", "item").agg(F.min("at").alias("first"), F.max("at").alias("last")))
     counted = spans.groupBy(F.array("item").alias("sequence")).agg(F.count(F.lit(1)).alias("support_count"))
     levels = {1: materialize_sized(counted.where(F.col("support_count") > count_above))}
     frequent = levels[1].for_join().select(F.element_at("sequence", 1).alias("item"))
-    spans = materialize(spans.join(frequent, "item", "left_semi"))
-    visits = materialize(visits.join(frequent, "item", "left_semi").distinct())
-    last = spans.select("customer", "item", "last")
-    ends = spans.select("customer", F.array("item").alias("sequence"), "at")
+    spans = spans.join(frequent, "item", "left_semi")
+    entry = F.struct("item", F.struct("first", "last").alias("span"))
+    bought = materialize(spans.groupBy("customer").agg(F.map_from_entries(F.collect_list(entry)).alias("spans")))
+    rebuys = materialize(visits.join(spans.where("last > first"), ["customer", "item"]).where("at > first").select("customer", "item", "at"))
+    ends = bought.select("customer", "spans", F.explode("spans").alias("item", "span")).select(
+        "customer", "spans", F.array("item").alias("sequence"), F.col("span.first").alias("at"))
     for k in range(2, max_size + 1):
         if levels[k - 1].empty:
             break
         if k == 2:
-            grown = ends.join(last, "customer")
+            grown = ends.select("sequence", "at", F.explode("spans").alias("item", "span")).where("span.last > at")
         else:
             candidates = materialize_sized(overlapping_candidates(levels[k - 1].df))
-            grown = ends.join(candidates.for_join(), "sequence").join(last, ["customer", "item"])
-        longer = grown.where("last > at").groupBy(F.array_append("sequence", F.col("item")).alias("sequence"))
+            grown = extensions(ends, candidates.for_join())
+        longer = grown.groupBy(F.array_append("sequence", F.col("item")).alias("sequence"))
         levels[k] = materialize_sized(longer.agg(F.count(F.lit(1)).alias("support_count")).where(F.col("support_count") > count_above))
         if k < max_size:
             found = levels[k].for_join().select(F.slice("sequence", 1, k - 1).alias("sequence"), F.element_at("sequence", -1).alias("item"))
-            ends = materialize(first_after(ends.join(found, "sequence"), visits))
+            wanted = materialize(extensions(ends, found).select("customer", "sequence", "item", "at", "span.first"))
+            # The item's first visit ends the sequence, unless it came too early.
+            at_first = wanted.where("first > at").select(
+                "customer", F.array_append("sequence", F.col("item")).alias("sequence"), F.col("first").alias("at"))
+            at_rebuy = materialize(first_after(wanted.where("first <= at").drop("first"), rebuys))
+            ends = at_first.unionByName(at_rebuy).join(bought, "customer")
     return levels
 
 

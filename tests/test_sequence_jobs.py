@@ -4,8 +4,9 @@ import os
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketminer.operators.sequences import mine_sequences, sequence_rules
+from basketminer.operators.sequences import extensions, mine_sequences, sequence_rules
 from basketminer.plans import sequences
 from tests.conftest import data_root
 from tests.helpers import assert_matches_sql
@@ -49,3 +50,14 @@ def test_every_sequence_is_counted_once_per_customer(spark, count_above):
 def test_no_sequences_without_visits(spark):
     levels = mine_sequences(spark.createDataFrame([], "customer long, item string, at long"), 0)
     assert [level.rows for level in levels.values()] == [0]
+
+
+def test_extensions_are_checked_without_a_shuffle(spark, capsys):
+    # Invented: one customer whose sequence [a] ended at 3, and who bought b until 5 and c until 3.
+    ends = spark.sql("SELECT id AS customer, array('a') AS sequence, 3L AS at, map('b', struct(1L AS first, 5L AS last), "
+                     "'c', struct(2L AS first, 3L AS last)) AS spans FROM range(1)")
+    wanted = spark.createDataFrame([(["a"], item) for item in "abc"], "sequence array<string>, item string")
+    found = extensions(ends, F.broadcast(wanted))
+    assert [(r.customer, r["item"], r.span.first) for r in found.collect()] == [(0, "b", 1)]
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
