@@ -93,9 +93,10 @@ def trim_to_frequent(source: DataFrame, level1: Sized) -> DataFrame | None:
         # test, which costs more than the combinations it saves.
         return None
     frequent = level1.df.select(F.collect_list(F.element_at("itemset", 1))).scalar()
-    with_set = source.select("items", frequent.alias("_frequent"))
+    carried = [c for c in source.columns if c != "items"]
+    with_set = source.select(*carried, "items", frequent.alias("_frequent"))
     items = F.array_sort(F.array_intersect("items", "_frequent"))
-    return keep(with_set.select(items.alias("items")).where(F.size("items") >= 2))
+    return keep(with_set.select(*carried, items.alias("items")).where(F.size("items") >= 2))
 
 
 def has_wide_baskets(baskets: DataFrame, items_col: str = "items") -> bool:
@@ -266,6 +267,52 @@ def mine_counted(baskets: DataFrame, divisor: int, max_size: int | None = 4, ite
         source.unpersist()
 
 
+def mine_windows(baskets: DataFrame, windows: DataFrame, divisor: int, max_size: int = 4) -> dict[int, Sized]:
+    """The levels of every window, each with its own m = floor(N / divisor); column ``window`` tells them apart.
+
+    ``baskets`` has ``part`` and ``items`` (distinct ones); ``windows`` lists the
+    parts of each window, such as the months of a half-year, and is broadcast.
+    Windows may overlap: a basket is expanded once a level, for all of them, and
+    its part's counts are added up for each. An itemset frequent in a window has
+    frequent subsets there, so candidates need subsets that are frequent in any.
+    """
+    source = keep(baskets.join(F.broadcast(windows.select("part").distinct()), "part", "left_semi").select("part", "items"))
+    cached = [source]
+    windows = F.broadcast(windows)
+    levels: dict[int, Sized] = {}
+    known: dict[int, Level] = {}
+    try:
+        sizes = source.groupBy("part").agg(F.count(F.lit(1)).alias("n")).join(windows, "part")
+        above = materialize_sized(sizes.groupBy("window").agg(F.expr(f"sum(n) div {divisor}").alias("count_above")))
+        counts = item_counts(source, segment_cols=["part"])
+        for k in range(1, max_size + 1):
+            if k > 1:
+                held = prefix_combinations(source, known, k, keep_cols=["part"], spread_wide=spread)
+                if k - 1 in known:
+                    held = prune_candidates(held, known[k - 1], k, skip_last=True)
+                counts = itemset_counts(held, ["part"])
+            total = counts.join(windows, "part").groupBy("window", "itemset").agg(F.sum("support_count").alias("support_count"))
+            levels[k] = materialize_sized(filter_min_support(total, above, ["window"]).select(
+                "window", "itemset", F.lit(k).alias("k"), "support_count"))
+            if levels[k].empty:
+                break
+            found = materialize_sized(levels[k].df.select("itemset").distinct())
+            if k == 1:
+                found = materialize_sized(semi_join_on(item_counts(source), F.col("itemset"), found))
+                trimmed = trim_to_frequent(source, found)
+                if trimmed is not None:
+                    source = trimmed
+                    cached.append(source)
+                spread = has_wide_baskets(source)
+            # Without a level too large to broadcast, more is counted, but the thresholds leave the same.
+            if not _beyond_budget(found):
+                known[k] = found
+    finally:
+        for table in cached:
+            table.unpersist()
+    return levels
+
+
 def union_levels(levels: Mapping[int, Sized], segment_cols: Sequence[str] = ()) -> Sized:
     """All levels as one itemset table, with the summed size."""
     frames = [levels[k].df.select(*segment_cols, "itemset", F.col("k").cast("int").alias("k"), "support_count")

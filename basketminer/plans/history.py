@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketminer.operators.mining import mine_counted, union_levels
+from basketminer.operators.mining import mine_windows, union_levels
 from basketminer.operators.rules import association_rules
 from basketminer.plans.retail import CLOSED_RECEIPT_ITEMS_SQL, closed_receipt_baskets
 from basketminer.plans.sqlgen import segmented_itemset_ctes, segmented_rule_ctes
-from basketminer.runtime import keep
+from basketminer.runtime import materialize
 from basketminer.sources.attempts import read_version, write_version
 from basketminer.sources.tables import output_location
 
@@ -27,6 +27,19 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return [dt.date(m // 12, m % 12 + 1, 1) for m in months]
 
 
+def _number(day: dt.date) -> int:
+    return day.year * 12 + day.month - 1
+
+
+def rules_before(spark: SparkSession, tables_dir: str, days: list[dt.date]) -> DataFrame:
+    """The rules of the six calendar months before each of the given month starts, which is their ``window``."""
+    windows = spark.createDataFrame([(day,) for day in days], "window date").select(
+        "window", F.explode(F.sequence(F.add_months("window", -WINDOW_MONTHS), F.add_months("window", -1), F.expr("INTERVAL 1 MONTH"))).alias("part"))
+    baskets = closed_receipt_baskets(spark, tables_dir, ["receipt_id", "opened_at"])
+    levels = mine_windows(baskets.select(F.trunc("opened_at", "month").alias("part"), "items"), windows, 100, 3)
+    return association_rules(union_levels(levels, ["window"]), 0.25, sizes=(2, 3), segment_cols=["window"])
+
+
 def record_rules(history: DataFrame, rules: DataFrame, day: dt.date) -> DataFrame:
     """The history after a refresh at ``day`` found these rules (antecedent, consequent, confidence) in force.
 
@@ -46,24 +59,20 @@ def refresh_history(spark: SparkSession, tables_dir: str, base: str, first: dt.d
                     last: dt.date = LAST_REFRESH) -> DataFrame:
     """Applies the refreshes at the month starts from ``first`` to ``last`` that ``base`` lacks, in order.
 
-    Each mines the closed receipts of the six calendar months before it and
-    commits the history as a new version, whose rows without ``valid_to`` are the
-    rules in force. A run that stops goes on after the last committed refresh.
+    Each takes the rules of the closed receipts of the six calendar months before
+    it and commits the history as a new version, whose rows without ``valid_to``
+    are the rules in force. A run that stops goes on after the last committed
+    refresh. The six months of successive refreshes overlap, so all that are due
+    are mined together.
     """
-    baskets = keep(closed_receipt_baskets(spark, tables_dir, ["receipt_id", "opened_at"]))
     done = read_version(spark, base)
-    for day in month_starts(first, last):
-        number = day.year * 12 + day.month - 1
-        if done and number <= done[0]:
-            continue
-        end = F.lit(day)
-        recent = baskets.where((F.col("opened_at") >= F.add_months(end, -WINDOW_MONTHS)) & (F.col("opened_at") < end))
-        levels, _ = mine_counted(recent, 100, 3)
-        rules = association_rules(union_levels(levels), 0.25, sizes=(2, 3))
+    due = [day for day in month_starts(first, last) if not done or _number(day) > done[0]]
+    if due:
+        rules = materialize(rules_before(spark, tables_dir, due))
+    for day in due:
         history = done[1] if done else spark.createDataFrame([], HISTORY_SCHEMA)
-        write_version(record_rules(history, rules, day), base, number)
-        done = read_version(spark, base, number)
-    baskets.unpersist()
+        write_version(record_rules(history, rules.where(F.col("window") == F.lit(day)), day), base, _number(day))
+        done = read_version(spark, base, _number(day))
     return done[1]
 
 
