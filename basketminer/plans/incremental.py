@@ -94,10 +94,15 @@ def receipt_item_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(receipt_id, item, day): each pair of a closed receipt and an item with its arrival day.
 
     A pair arrives on the earliest calendar day that any of its lines was loaded.
+    Nearly every line is a pair of its own, which a task holds in memory. So pairs
+    are dealt out over all shuffle partitions: adaptive execution would merge those
+    into few, by their much smaller compressed size.
     """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = _line_batches(spark, tables_dir).join(
         receipts_with_status(spark, tables_dir).select("receipt_id"), "receipt_id", "left_semi")
-    return lines.groupBy("receipt_id", "item").agg(F.min(F.to_date("loaded_at")).alias("day"))
+    loaded = lines.select("receipt_id", "item", F.to_date("loaded_at").alias("day"))
+    return loaded.repartition(parts, "receipt_id", "item").groupBy("receipt_id", "item").agg(F.min("day").alias("day"))
 
 
 def apply_day_batches(arrivals: DataFrame, counts: DataFrame | None, after: dt.date | None,

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketminer.plans import incremental as I
 from basketminer.plans import quality as Q
@@ -35,3 +36,9 @@ def test_item_counts_resume_from_saved_day(spark, sf001, scratch):
     assert_matches_sql(final.select("item", "support_count", "first_day", "last_day"), sf001,
                        I.INCREMENTAL_ITEM_COUNTS_SQL, "resumed")
     assert again.count() == final.count()
+
+
+def test_item_arrivals_are_found_in_all_shuffle_partitions(spark, sf0001):
+    arrivals = I.receipt_item_arrivals(spark, sf0001)
+    parts = arrivals.select(F.spark_partition_id().alias("part")).distinct().count()
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
